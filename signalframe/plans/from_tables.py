@@ -11,12 +11,14 @@ checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalframe.operators import cleaning, features, quality
+from signalframe.operators import cleaning, drift, evaluation, features, quality, split
+from signalframe.schema import FEATURE_COLUMNS
 from signalframe.sources.files import load_bars as _load_bars
 from signalframe.sources.files import load_companies as _load_companies
 from signalframe.sources.files import load_index as _load_index
-from signalframe.sources.files import read_bars, table_path
+from signalframe.sources.files import read_bars, read_table, table_path
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +126,129 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.assemble_features(features.build_features(_bars(spark, data_dir)))
+
+
+# --- split ---
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.build_features(_bars(spark, data_dir))
+
+
+def _split_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.time_split(_features(spark, data_dir))
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.split_view(_split_table(spark, data_dir))
+
+
+def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.split_sizes(_split_table(spark, data_dir))
+
+
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.label_distribution(_features(spark, data_dir))
+
+
+def label_distribution_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.label_distribution_by_split(_split_table(spark, data_dir))
+
+
+# --- logged predictions ---
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "prediction_log")
+
+
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.prediction_outcomes(_log(spark, data_dir), evaluation.realised_labels(_bars(spark, data_dir)))
+
+
+def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _outcomes(spark, data_dir)
+
+
+def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.prediction_distribution(_log(spark, data_dir))
+
+
+def prediction_distribution_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.prediction_distribution_daily(_log(spark, data_dir))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(_outcomes(spark, data_dir))
+
+
+def classification_metrics_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(_outcomes(spark, data_dir), by=["symbol"])
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_auc(_outcomes(spark, data_dir))
+
+
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.approx_roc_auc(_outcomes(spark, data_dir))
+
+
+def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.equity_curve(_log(spark, data_dir))
+
+
+def equity_curve_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.equity_curve_by_symbol(_log(spark, data_dir))
+
+
+def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.backtest_metrics(evaluation.strategy_rows(_log(spark, data_dir)))
+
+
+def backtest_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.backtest_metrics(evaluation.strategy_rows(_log(spark, data_dir)), by=["symbol"], with_count=True)
+
+
+def signal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.signal_performance(_outcomes(spark, data_dir), with_time=True)
+
+
+def signal_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.signal_performance(_outcomes(spark, data_dir), by=["date"])
+
+
+def signal_performance_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.signal_performance(_outcomes(spark, data_dir), by=["symbol"])
+
+
+# --- drift ---
+
+
+def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split_table(spark, data_dir).where("split = 'train'")
+
+
+def psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.psi(_train_features(spark, data_dir), _log(spark, data_dir), FEATURE_COLUMNS)
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.drift_report(_train_features(spark, data_dir), _log(spark, data_dir), FEATURE_COLUMNS)
+
+
+def drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.drift_by_month(_train_features(spark, data_dir), _log(spark, data_dir), FEATURE_COLUMNS)
+
+
+def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.split_drift(_split_table(spark, data_dir), FEATURE_COLUMNS)
+
+
+def monitoring_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    monthly = drift.drift_by_month(
+        _train_features(spark, data_dir), _log(spark, data_dir), FEATURE_COLUMNS, with_position=True
+    )
+    outcomes = _outcomes(spark, data_dir).withColumn("month", F.trunc("date", "month"))
+    perf = evaluation.signal_performance(outcomes, by=["month"])
+    return drift.monitoring_report_by_month(monthly, perf)
