@@ -48,14 +48,12 @@ def drop_incomplete(table: DataFrame, counts: dict | None = None) -> DataFrame:
     without an extra pass over the data."""
     numeric = {n for n, t in table.dtypes if t in ("double", "float")}
     checks = [
-        (F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))))
+        f"(`{c}` IS NOT NULL AND NOT isnan(`{c}`) AND abs(`{c}`) != double('inf'))"
         if c in numeric
-        else F.col(c).isNotNull()
+        else f"`{c}` IS NOT NULL"
         for c in table.columns
     ]
-    cond = checks[0]
-    for ch in checks[1:]:
-        cond = cond & ch
+    cond = F.expr(" AND ".join(checks))
     if counts is not None:
         before, after = Observation("rows_before"), Observation("rows_after")
         table = table.observe(before, F.count(F.lit(1)).alias("rows"))

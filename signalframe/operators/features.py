@@ -14,22 +14,31 @@ fewer rows.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.functions.columns import finite, full_window, rate, ratio, series_window, trailing
+from signalframe.functions.columns import finite, rate, series_window
 from signalframe.operators.cleaning import drop_incomplete
 from signalframe.schema import (
     BAR_COLUMNS,
     DEFAULT_SETTINGS,
     NON_FEATURE_COLUMNS,
     SPLIT_TAG_COLUMNS,
+    TIE_BREAK_COLUMNS,
     FeatureSettings,
     feature_columns,
 )
 
 SERIES_COLUMNS = ["symbol", "date", "adj_close", "volume"]
 
+# The shared series window in SQL: one series per symbol in date order, rows
+# of the same date ordered by their values (nulls first).
+SERIES_WINDOW = "PARTITION BY symbol ORDER BY date ASC, " + ", ".join(
+    f"{c} ASC NULLS FIRST" for c in TIE_BREAK_COLUMNS
+)
+
 
 def series_bars(bars: DataFrame) -> DataFrame:
     """Bars that belong to a series: rows with a NULL symbol or date have no
@@ -41,106 +50,110 @@ def _price() -> Column:
     return F.col("adj_close")
 
 
-# --- individual indicator expressions (all over the shared series window) ---
+# --- the staged indicator build ---
+#
+# Stage 1 takes every lag and lead of the shared window, stage 2 turns them
+# into returns, price changes and candle ratios with plain column arithmetic,
+# stage 3 runs the rolling frames over those columns and stage 4 forms the
+# final ratios. Two Window nodes share one shuffle and one sort, and every
+# expression stays small, which keeps planning cheap.
+
+
+def _stage_lags(s: DataFrame, settings: FeatureSettings) -> DataFrame:
+    w = f"OVER ({SERIES_WINDOW})"
+    lags = [f"lag(adj_close, 1) {w} AS _p1", f"lag(volume, 1) {w} AS _v1"]
+    lags += [f"lag(adj_close, {n}) {w} AS _p{n}" for n in settings.momentum_windows]
+    lags.append(f"lead(adj_close, {settings.forward_days}) {w} AS _pf")
+    return s.selectExpr("*", *lags)
 
 
-def returns_columns(w=None) -> dict[str, Column]:
-    w = w or series_window()
-    prev = F.lag(_price(), 1).over(w)
-    return {
-        "daily_return": finite(rate(_price(), prev)),
-        "log_return": finite(F.ln(ratio(_price(), prev))),
-    }
+def _stage_changes(s: DataFrame) -> DataFrame:
+    # greatest() skips NULL, so a missing price change counts as 0
+    return s.selectExpr(
+        "*",
+        "try_divide(adj_close, _p1) - 1D AS _ret",
+        "ln(try_divide(adj_close, _p1)) AS _logret",
+        "greatest(adj_close - _p1, 0D) AS _gain",
+        "greatest(_p1 - adj_close, 0D) AS _loss",
+    )
+
+
+def _full_sql(agg: str, x: str, n: int) -> str:
+    """agg(x) over this row and the n - 1 before it, NULL unless all n present."""
+    frame = f"OVER ({SERIES_WINDOW} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count({x}) {frame} = {n} THEN {agg}({x}) {frame} END"
 
 
-def momentum_columns(windows=DEFAULT_SETTINGS.momentum_windows, w=None) -> dict[str, Column]:
-    w = w or series_window()
-    return {f"momentum_{n}d": finite(rate(_price(), F.lag(_price(), n).over(w))) for n in windows}
+def _stage_frames(s: DataFrame, settings: FeatureSettings) -> DataFrame:
+    cols = [f"{_full_sql('stddev_samp', '_ret', n)} AS _vol{n}" for n in settings.volatility_windows]
+    cols += [f"{_full_sql('avg', 'adj_close', n)} AS _sma{n}" for n in settings.ma_windows]
+    n = settings.rsi_window
+    cols += [f"{_full_sql('avg', '_gain', n)} AS _gain_mean", f"{_full_sql('avg', '_loss', n)} AS _loss_mean"]
+    cols.append(f"{_full_sql('avg', 'volume', settings.volume_window)} AS _vsma")
+    return s.selectExpr("*", *cols)
 
 
-def volatility_columns(windows=DEFAULT_SETTINGS.volatility_windows, w=None) -> dict[str, Column]:
-    """Needs ``daily_return`` to be a column already."""
-    w = w or series_window()
-    return {
-        f"volatility_{n}d": finite(full_window(F.stddev_samp, "daily_return", w, n)) for n in windows
-    }
+def _finite_sql(x: str) -> str:
+    return f"CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN NULL ELSE {x} END"
 
 
-def moving_average_columns(windows=DEFAULT_SETTINGS.ma_windows, w=None) -> dict[str, Column]:
-    w = w or series_window()
-    out: dict[str, Column] = {}
-    for n in windows:
-        sma = full_window(F.avg, _price(), w, n)
-        out[f"sma_{n}d"] = finite(sma)
-        out[f"price_to_sma_{n}d"] = finite(ratio(_price(), sma))
+def _indicator_sql(settings: FeatureSettings, label: bool) -> dict[str, str]:
+    out = {"daily_return": "_ret", "log_return": "_logret"}
+    for n in settings.momentum_windows:
+        out[f"momentum_{n}d"] = f"try_divide(adj_close, _p{n}) - 1D"
+    for n in settings.volatility_windows:
+        out[f"volatility_{n}d"] = f"_vol{n}"
+    for n in settings.ma_windows:
+        out[f"sma_{n}d"] = f"_sma{n}"
+        out[f"price_to_sma_{n}d"] = f"try_divide(adj_close, _sma{n})"
+    out[f"rsi_{settings.rsi_window}"] = (
+        "CASE WHEN _loss_mean > 0 THEN 100D - 100D / (1D + _gain_mean / _loss_mean) END"
+    )
+    out[f"volume_sma_{settings.volume_window}"] = "_vsma"
+    out["volume_ratio"] = "try_divide(volume, _vsma)"
+    out["volume_change"] = "try_divide(volume, _v1) - 1D"
+    out["high_low_range"] = "try_divide(high - low, close)"
+    out["close_open_range"] = "try_divide(close - open, open)"
+    out["upper_shadow"] = "try_divide(high - greatest(open, close), close)"
+    out["lower_shadow"] = "try_divide(least(open, close) - low, close)"
+    out = {k: _finite_sql(x) for k, x in out.items()}
+    if label:
+        fwd = _finite_sql("try_divide(_pf, adj_close) - 1D")
+        out["forward_return"] = fwd
+        threshold = repr(float(settings.signal_threshold))
+        out["signal"] = f"CAST(CASE WHEN {fwd} > {threshold}D THEN 1 ELSE 0 END AS INT)"
     return out
 
 
-def rsi_column(n: int = DEFAULT_SETTINGS.rsi_window, w=None) -> dict[str, Column]:
-    """Relative strength index with plain (not Wilder) means of gains and
-    losses. A missing price change counts as zero; no loss in the window gives
-    NULL, losses without gains give 0."""
-    w = w or series_window()
-    change = _price() - F.lag(_price(), 1).over(w)
-    gain = F.greatest(change, F.lit(0.0))  # greatest skips NULL, so a missing change is 0
-    loss = F.greatest(-change, F.lit(0.0))
-    frame = trailing(w, n)
-    full = F.count(F.lit(1)).over(frame) == n
-    mean_gain = F.when(full, F.avg(gain).over(frame))
-    mean_loss = F.when(full, F.avg(loss).over(frame))
-    rsi = F.when(mean_loss > 0, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + mean_gain / mean_loss))
-    return {f"rsi_{n}": finite(rsi)}
-
-
-def volume_columns(n: int = DEFAULT_SETTINGS.volume_window, w=None) -> dict[str, Column]:
-    w = w or series_window()
-    vol = F.col("volume")
-    vsma = full_window(F.avg, vol, w, n)
-    return {
-        f"volume_sma_{n}": finite(vsma),
-        "volume_ratio": finite(ratio(vol, vsma)),
-        "volume_change": finite(rate(vol, F.lag(vol, 1).over(w))),
-    }
-
-
-def candle_columns() -> dict[str, Column]:
-    """Candle shape ratios on unadjusted prices; not clamped, so a bar with
-    high below low gives negative values."""
-    o, h, lo, c = F.col("open"), F.col("high"), F.col("low"), F.col("close")
-    return {
-        "high_low_range": finite(ratio(h - lo, c)),
-        "close_open_range": finite(ratio(c - o, o)),
-        "upper_shadow": finite(ratio(h - F.greatest(o, c), c)),
-        "lower_shadow": finite(ratio(F.least(o, c) - lo, c)),
-    }
-
-
-def label_columns(
-    horizon: int = DEFAULT_SETTINGS.forward_days,
-    threshold: float = DEFAULT_SETTINGS.signal_threshold,
-    w=None,
-) -> dict[str, Column]:
-    """Forward return over the next ``horizon`` rows and the buy label: 1 when
-    the return is strictly above ``threshold``, else 0 (also when unknown)."""
-    w = w or series_window()
-    fwd = finite(rate(F.lead(_price(), horizon).over(w), _price()))
-    return {
-        "forward_return": fwd,
-        "signal": F.when(fwd > F.lit(float(threshold)), F.lit(1)).otherwise(F.lit(0)).cast("int"),
-    }
+def _staged(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
+    s = series_bars(bars).select(*BAR_COLUMNS)
+    return _stage_frames(_stage_changes(_stage_lags(s, settings)), settings)
+
+
+def indicator_table(
+    bars: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS, label: bool = True
+) -> DataFrame:
+    """Raw bars plus every indicator (and, with ``label``, the forward label),
+    one row per series bar, before any row is dropped."""
+    cols = _indicator_sql(settings, label)
+    return _staged(bars, settings).selectExpr(*BAR_COLUMNS, *[f"{x} AS {n}" for n, x in cols.items()])
+
+
+# --- single-indicator queries (unused windows are pruned by the optimizer) ---
 
 
-# --- single-indicator queries ---
+def _series_query(bars: DataFrame, names: list[str], settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
+    cols = _indicator_sql(settings, label=True)
+    return _staged(bars, settings).selectExpr(*SERIES_COLUMNS, *[f"{cols[n]} AS {n}" for n in names])
 
 
-def _series_query(bars: DataFrame, cols: dict[str, Column]) -> DataFrame:
-    s = series_bars(bars)
-    return s.select(*SERIES_COLUMNS, *[c.alias(n) for n, c in cols.items()])
+def _with(settings: FeatureSettings, **kw) -> FeatureSettings:
+    return dataclasses.replace(settings, **kw)
 
 
 def returns(bars: DataFrame) -> DataFrame:
     """Daily simple and log returns of the adjusted close per symbol."""
-    return _series_query(bars, returns_columns())
+    return _series_query(bars, ["daily_return", "log_return"])
 
 
 def returns_filled(bars: DataFrame) -> DataFrame:
@@ -151,37 +164,40 @@ def returns_filled(bars: DataFrame) -> DataFrame:
     filled = F.coalesce(
         _price(), F.last(_price(), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    s = series_bars(bars).withColumn("_q", filled)
-    return s.select(
-        *SERIES_COLUMNS, finite(rate(F.col("_q"), F.lag("_q", 1).over(w))).alias("daily_return")
-    )
+    s = series_bars(bars).select(*BAR_COLUMNS, filled.alias("_q"))
+    s = s.select("*", F.lag("_q", 1).over(w).alias("_q1"))
+    return s.select(*SERIES_COLUMNS, finite(rate("_q", "_q1")).alias("daily_return"))
 
 
 def momentum(bars: DataFrame, windows=DEFAULT_SETTINGS.momentum_windows) -> DataFrame:
     """Price momentum p / p[n rows back] - 1 for each window."""
-    return _series_query(bars, momentum_columns(windows))
+    settings = _with(DEFAULT_SETTINGS, momentum_windows=tuple(windows))
+    return _series_query(bars, [f"momentum_{n}d" for n in windows], settings)
 
 
 def volatility(bars: DataFrame, windows=DEFAULT_SETTINGS.volatility_windows) -> DataFrame:
     """Sample standard deviation of the last n daily returns (not annualised)."""
-    w = series_window()
-    s = series_bars(bars).select(*BAR_COLUMNS, *[c.alias(n) for n, c in returns_columns(w).items()])
-    return s.select(*SERIES_COLUMNS, *[c.alias(n) for n, c in volatility_columns(windows, w).items()])
+    settings = _with(DEFAULT_SETTINGS, volatility_windows=tuple(windows))
+    return _series_query(bars, [f"volatility_{n}d" for n in windows], settings)
 
 
 def moving_averages(bars: DataFrame, windows=DEFAULT_SETTINGS.ma_windows) -> DataFrame:
     """Simple moving averages of the adjusted close and price relative to each."""
-    return _series_query(bars, moving_average_columns(windows))
+    settings = _with(DEFAULT_SETTINGS, ma_windows=tuple(windows))
+    names = [x for n in windows for x in (f"sma_{n}d", f"price_to_sma_{n}d")]
+    return _series_query(bars, names, settings)
 
 
 def rsi(bars: DataFrame, n: int = DEFAULT_SETTINGS.rsi_window) -> DataFrame:
     """Relative strength index with simple means over n rows."""
-    return _series_query(bars, rsi_column(n))
+    return _series_query(bars, [f"rsi_{n}"], _with(DEFAULT_SETTINGS, rsi_window=n))
 
 
 def volume_features(bars: DataFrame, n: int = DEFAULT_SETTINGS.volume_window) -> DataFrame:
     """n-row average volume, volume relative to it and day-on-day change."""
-    return _series_query(bars, volume_columns(n))
+    return _series_query(
+        bars, [f"volume_sma_{n}", "volume_ratio", "volume_change"], _with(DEFAULT_SETTINGS, volume_window=n)
+    )
 
 
 def forward_label(
@@ -190,46 +206,22 @@ def forward_label(
     threshold: float = DEFAULT_SETTINGS.signal_threshold,
 ) -> DataFrame:
     """Forward return over the next ``horizon`` rows and the buy label."""
-    return _series_query(bars, label_columns(horizon, threshold))
+    settings = _with(DEFAULT_SETTINGS, forward_days=horizon, signal_threshold=threshold)
+    return _series_query(bars, ["forward_return", "signal"], settings)
 
 
 def candle_features(bars: DataFrame) -> DataFrame:
     """Per-bar candle ratios; needs no window, so no shuffle."""
-    s = series_bars(bars)
-    return s.select(
-        "symbol", "date", "open", "high", "low", "close", *[c.alias(n) for n, c in candle_columns().items()]
+    cols = _indicator_sql(DEFAULT_SETTINGS, label=False)
+    names = ["high_low_range", "close_open_range", "upper_shadow", "lower_shadow"]
+    return series_bars(bars).selectExpr(
+        "symbol", "date", "open", "high", "low", "close", *[f"{cols[n]} AS {n}" for n in names]
     )
 
 
 # --- the full feature table ---
 
 
-def indicator_table(
-    bars: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS, label: bool = True
-) -> DataFrame:
-    """Raw bars plus every indicator (and, with ``label``, the forward label),
-    one row per series bar, before any row is dropped."""
-    w = series_window()
-    s = series_bars(bars).select(*BAR_COLUMNS)
-    first = {
-        **returns_columns(w),
-        **momentum_columns(settings.momentum_windows, w),
-        **moving_average_columns(settings.ma_windows, w),
-        **rsi_column(settings.rsi_window, w),
-        **volume_columns(settings.volume_window, w),
-        **candle_columns(),
-    }
-    if label:
-        first.update(label_columns(settings.forward_days, settings.signal_threshold, w))
-    staged = s.select(*BAR_COLUMNS, *[c.alias(n) for n, c in first.items()])
-    vol = volatility_columns(settings.volatility_windows, w)
-    staged = staged.select("*", *[c.alias(n) for n, c in vol.items()])
-    ordered = [*BAR_COLUMNS, *feature_columns(settings)]
-    if label:
-        ordered += ["forward_return", "signal"]
-    return staged.select(*ordered)
-
-
 def build_features(
     bars: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS, counts: dict | None = None
 ) -> DataFrame:
@@ -257,8 +249,10 @@ def latest_features(bars: DataFrame, settings: FeatureSettings = DEFAULT_SETTING
     A max-by aggregate per symbol (combined map-side) picks the row with the
     greatest date and, among rows of that date, the last in series order.
     """
-    feats = feature_columns(settings)
-    table = features_unlabelled(bars, settings)
+    return latest_rows(features_unlabelled(bars, settings), feature_columns(settings))
+
+
+def latest_rows(table: DataFrame, feats: list[str]) -> DataFrame:
     order_key = F.struct("date", "adj_close", "volume", "close", "open", "high", "low")
     best = table.groupBy("symbol").agg(F.max_by(F.struct("date", *feats), order_key).alias("_row"))
     return best.select("symbol", "_row.date", *[F.col(f"_row.{c}").alias(c) for c in feats])

@@ -19,6 +19,7 @@ from signalframe.sources.files import load_bars as _load_bars
 from signalframe.sources.files import load_companies as _load_companies
 from signalframe.sources.files import load_index as _load_index
 from signalframe.sources.files import read_bars, read_table, table_path
+from signalframe.sources.tables import stage_table
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,15 +133,23 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.build_features(_bars(spark, data_dir))
+    """The labelled feature table, written once per input and read back."""
+    return stage_table(
+        spark, "features", data_dir, [table_path(data_dir, "bars")],
+        lambda: features.build_features(_bars(spark, data_dir)),
+    )
 
 
 def _split_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.time_split(_features(spark, data_dir))
+    """The feature table with split tags, written once per input and read back."""
+    return stage_table(
+        spark, "split", data_dir, [table_path(data_dir, "bars")],
+        lambda: split.time_split(_features(spark, data_dir)),
+    )
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.split_view(_split_table(spark, data_dir))
+    return split.split_view(split.time_split(_features(spark, data_dir)))
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
