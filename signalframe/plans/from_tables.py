@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators import cleaning, drift, evaluation, features, quality, split
+from signalframe.operators import requests as requests_ops
 from signalframe.schema import FEATURE_COLUMNS
 from signalframe.sources.files import load_bars as _load_bars
 from signalframe.sources.files import load_companies as _load_companies
 from signalframe.sources.files import load_index as _load_index
 from signalframe.sources.files import read_bars, read_table, table_path
+from signalframe.session import spread
 from signalframe.sources.tables import stage_table
 
 
@@ -261,3 +263,14 @@ def monitoring_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = _outcomes(spark, data_dir).withColumn("month", F.trunc("date", "month"))
     perf = evaluation.signal_performance(outcomes, by=["month"])
     return drift.monitoring_report_by_month(monthly, perf)
+
+
+# --- requests ---
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests_ops.validate_requests(spread(read_table(spark, data_dir, "requests")))
+
+
+def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests_ops.request_error_counts(validate_requests(spark, data_dir))
