@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators import cleaning, drift, evaluation, features, quality, split
+from signalframe.operators import models
 from signalframe.operators import requests as requests_ops
+from signalframe.plans import jobs
+from signalframe.sources import sinks
 from signalframe.schema import FEATURE_COLUMNS
 from signalframe.sources.files import load_bars as _load_bars
 from signalframe.sources.files import load_companies as _load_companies
 from signalframe.sources.files import load_index as _load_index
 from signalframe.sources.files import read_bars, read_table, table_path
-from signalframe.session import spread
-from signalframe.sources.tables import stage_table
+from signalframe.session import data_key, fresh_path, path_exists, spread, work_path
+from signalframe.sources.tables import input_fingerprint, stage_table
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,3 +277,110 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_ops.request_error_counts(validate_requests(spark, data_dir))
+
+
+# --- models, scoring and whole jobs ---
+
+
+def _input_key(spark: SparkSession, data_dir: str) -> str:
+    return f"{data_key(data_dir)}-{input_fingerprint(spark, [table_path(data_dir, 'bars')])}"
+
+
+def _training_dir(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, "training", _input_key(spark, data_dir))
+
+
+def _fit_and_predict(spark: SparkSession, data_dir: str, spec) -> DataFrame:
+    """Fit one model family on the training rows, save it, reload it and
+    predict validation and test rows with the reloaded model."""
+    table = _split_table(spark, data_dir)
+    model = jobs.fit_model(table, spec)
+    path = models.save(model, fresh_path(spark, "models", _input_key(spark, data_dir), spec.name))
+    return models.holdout_predictions(models.load(path), table)
+
+
+def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_and_predict(spark, data_dir, models.LOGISTIC)
+
+
+def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_and_predict(spark, data_dir, models.FOREST)
+
+
+def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_and_predict(spark, data_dir, models.BOOSTED)
+
+
+def train_stochastic_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_and_predict(spark, data_dir, models.STOCHASTIC_BOOSTED)
+
+
+def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = jobs.training_job(
+        spark,
+        table_path(data_dir, "bars"),
+        table_path(data_dir, "index_levels"),
+        table_path(data_dir, "companies"),
+        _training_dir(spark, data_dir),
+    )
+    return result.runs
+
+
+def _winner_path(spark: SparkSession, data_dir: str) -> str:
+    """The winning model of the training job over these bars, training first
+    when none has been saved yet."""
+    path = f"{_training_dir(spark, data_dir)}/models/best"
+    if not path_exists(spark, path):
+        training_job(spark, data_dir)
+    return path
+
+
+def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    model_path = _winner_path(spark, data_dir)
+    out = fresh_path(spark, "scoring", data_key(data_dir))
+    requests_df = spread(read_table(spark, data_dir, "requests"))
+    return jobs.batch_scoring_job(spark, requests_df, model_path, out, f"{out}/prediction_log")
+
+
+def score_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.score_latest_bars(spark, _bars(spark, data_dir), _winner_path(spark, data_dir))
+
+
+def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.feature_job(
+        spark,
+        table_path(data_dir, "bars"),
+        table_path(data_dir, "index_levels"),
+        table_path(data_dir, "companies"),
+        work_path(spark, "feature_job", data_key(data_dir)),
+    )
+
+
+def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ingest_job(spark, table_path(data_dir, "bars"))
+
+
+def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = evaluation.realised_labels(_bars(spark, data_dir))
+    return jobs.monitoring_job(
+        spark, _train_features(spark, data_dir), _log(spark, data_dir), labels,
+        fresh_path(spark, "monitoring", data_key(data_dir)),
+    )
+
+
+def save_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feature table as CSV with a header into a new folder (twice,
+    to show the overwrite) and read it back with its schema."""
+    path = fresh_path(spark, "saved_features", data_key(data_dir))
+    table = _features(spark, data_dir)
+    sinks.save_features(table, path)
+    sinks.save_features(table, path)
+    return sinks.read_features(spark, path)
+
+
+def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the logged predictions to a new JSON-lines log folder and read
+    the folder back."""
+    path = fresh_path(spark, "prediction_log", data_key(data_dir))
+    sinks.log_predictions(_log(spark, data_dir), path, FEATURE_COLUMNS)
+    return sinks.read_prediction_log(spark, path)
