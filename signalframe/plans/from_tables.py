@@ -18,6 +18,7 @@ from signalframe.operators import models
 from signalframe.operators import requests as requests_ops
 from signalframe.plans import jobs
 from signalframe.sources import sinks
+from signalframe.streaming import jobs as streams
 from signalframe.schema import FEATURE_COLUMNS
 from signalframe.sources.files import load_bars as _load_bars
 from signalframe.sources.files import load_companies as _load_companies
@@ -384,3 +385,43 @@ def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "prediction_log", data_key(data_dir))
     sinks.log_predictions(_log(spark, data_dir), path, FEATURE_COLUMNS)
     return sinks.read_prediction_log(spark, path)
+
+
+# --- streams ---
+
+
+def validate_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the validation stream over the request table until it has been
+    consumed, run it again from its checkpoint (which must add nothing), and
+    return both sinks together."""
+    base = fresh_path(spark, "request_stream", data_key(data_dir))
+    for _ in range(2):
+        query = streams.validate_requests_stream(
+            spark, table_path(data_dir, "requests"), f"{base}/valid", f"{base}/quarantine", f"{base}/checkpoint"
+        )
+        query.awaitTermination()
+    return streams.read_validated(spark, f"{base}/valid", f"{base}/quarantine")
+
+
+def streaming_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = jobs.require_model(spark, _winner_path(spark, data_dir))
+    base = fresh_path(spark, "scoring_stream", data_key(data_dir))
+    for _ in range(2):
+        query = streams.streaming_scoring_job(
+            spark, table_path(data_dir, "requests"), model, base, f"{base}/prediction_log", f"{base}/checkpoint"
+        )
+        query.awaitTermination()
+    return streams.read_predictions(spark, base)
+
+
+def signal_performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = stage_table(
+        spark, "labels", data_dir, [table_path(data_dir, "bars")],
+        lambda: evaluation.realised_labels(_bars(spark, data_dir)),
+    )
+    base = fresh_path(spark, "performance_stream", data_key(data_dir))
+    query = streams.signal_performance_stream(
+        spark, table_path(data_dir, "prediction_log"), labels, f"{base}/daily", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return streams.read_daily_performance(spark, f"{base}/daily")
