@@ -105,9 +105,11 @@ def compare_models(
     model_paths = {}
     holdout = []
     for spec in specs:
-        model = fit_model(split_table, spec, n_train)
-        path = models.save(model, f"{work_dir}/models/{spec.name}")
+        path = models.save(fit_model(split_table, spec, n_train), f"{work_dir}/models/{spec.name}")
         model_paths[spec.name] = path
+        # Predict with the saved model as read back: it is what scoring uses,
+        # and unlike the freshly fitted one it holds no training summary.
+        model = models.load(path)
         rows = split_table.where(F.col("split").isin("val", "test"))
         scored = models.class_one_probability(model, rows).select(
             F.lit(spec.name).alias("model"), F.lit(spec.position).alias("position"),
