@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalframe.session import checkpointed
+
 
 def _cols(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -55,7 +57,10 @@ def ordered_running(
         + [F.sum(f"_sv_{n}").alias(f"_s_{n}") for n in sums]
         + [F.product(f"_pv_{n}").alias(f"_p_{n}") for n in products]
     )
-    totals = base.groupBy(*finest).agg(*metric_aggs)
+    # One row per finest bucket, written once: every level reads it, and the
+    # raw rows are scanned only twice (for these totals and for the final
+    # in-bucket window).
+    totals = checkpointed(base.groupBy(*finest).agg(*metric_aggs))
 
     def roll(table: DataFrame, lvl_keys: list[str]) -> DataFrame:
         return table.groupBy(*lvl_keys).agg(

@@ -87,3 +87,11 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def checkpointed(df):
+    """Write a small intermediate table to the checkpoint directory and read
+    it back, so plans that use it several times compute it once and a lost
+    executor does not recompute its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
