@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -96,20 +97,27 @@ def compare_models(
     split_table: DataFrame,
     work_dir: str,
     specs=models.MODEL_SPECS,
+    parallelism: int = 4,
 ) -> TrainingResult:
     """Fit every model on the training rows only, evaluate each on validation
     and test, backtest it on test, record one run row per model, save every
     model and the winner (highest validation F1, ties to the lower position)."""
     sizes = {r["split"]: r["n_rows"] for r in split.split_sizes(split_table).collect()}
     n_train = int(sizes.get("train", 0))
-    model_paths = {}
+
+    def fit_and_save(spec: models.ModelSpec) -> str:
+        return models.save(fit_model(split_table, spec, n_train), f"{work_dir}/models/{spec.name}")
+
+    # The families are independent; fitting them from parallel driver threads
+    # keeps the executors busy while one fit waits on its many small jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(specs)))) as pool:
+        paths = list(pool.map(fit_and_save, specs))
+    model_paths = {spec.name: path for spec, path in zip(specs, paths)}
     holdout = []
     for spec in specs:
-        path = models.save(fit_model(split_table, spec, n_train), f"{work_dir}/models/{spec.name}")
-        model_paths[spec.name] = path
         # Predict with the saved model as read back: it is what scoring uses,
         # and unlike the freshly fitted one it holds no training summary.
-        model = models.load(path)
+        model = models.load(model_paths[spec.name])
         rows = split_table.where(F.col("split").isin("val", "test"))
         scored = models.class_one_probability(model, rows).select(
             F.lit(spec.name).alias("model"), F.lit(spec.position).alias("position"),
