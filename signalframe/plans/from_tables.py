@@ -38,7 +38,7 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_bars(spark, table_path(data_dir, "bars"))
+    return _load_bars(spark, table_path(data_dir, "bars"), log_summary=True)
 
 
 def load_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,16 +124,38 @@ def log_observation(obs: Observation, what: str = "bars") -> dict:
     return metrics
 
 
+def log_bar_summary(bars: DataFrame, what: str = "bars") -> dict:
+    """Log rows, distinct tickers and date range of loaded bars. The query
+    reads only the symbol and date columns and is combined map-side."""
+    row = bars.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("symbol").alias("tickers"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+    ).first()
+    summary = row.asDict() if row else {}
+    log.info("%s: %s", what, summary)
+    return summary
+
+
 def load_bars(
-    spark: SparkSession, path: str, fmt: str | None = None, sort: bool = True, observe: bool = False
+    spark: SparkSession,
+    path: str,
+    fmt: str | None = None,
+    sort: bool = True,
+    observe: bool = False,
+    log_summary: bool = False,
 ):
     """Read a bar file (Parquet, or CSV with a header), drop bars whose six
     values are all missing, and return them in (symbol, date) order.
 
     With ``observe=True`` also returns an ``Observation`` that holds rows,
-    tickers and date range after the first action on the result.
+    tickers and date range after the first action on the result; with
+    ``log_summary=True`` those figures are computed and logged right away.
     """
     bars = drop_empty_bars(read_bars(spark, path, fmt))
+    if log_summary:
+        log_bar_summary(bars, f"loaded bars from {path}")
     obs = None
     if observe:
         bars, obs = bar_summary(bars)
