@@ -103,8 +103,7 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parents = batch.column("node").to_numpy().view(np.uint64)[:, None]
-        seeds = mix(parents)
-        chosen = np.concatenate([seeds % np.uint64(VALUES), (seeds >> np.uint64(32)) % np.uint64(VALUES)], axis=1).astype(np.int64)
+        chosen = (mix(parents) % np.uint64(VALUES)).astype(np.int64)
         yield _nodes(batch, parents, chosen)
 
 
