@@ -65,8 +65,8 @@ def _over(window: str, frame: str = "") -> str:
 
 def _stage_lags(s: DataFrame, settings: FeatureSettings, window: str) -> DataFrame:
     w = _over(window)
-    lags = [f"lag(adj_close, 1) {w} AS _p1", f"lag(volume, 1) {w} AS _v1"]
-    lags += [f"lag(adj_close, {n}) {w} AS _p{n}" for n in settings.momentum_windows]
+    lags = [f"lag(volume, 1) {w} AS _v1"]
+    lags += [f"lag(adj_close, {n}) {w} AS _p{n}" for n in sorted({1, *settings.momentum_windows})]
     lags.append(f"lead(adj_close, {settings.forward_days}) {w} AS _pf")
     return s.selectExpr("*", *lags)
 
@@ -132,91 +132,17 @@ def _indicator_sql(settings: FeatureSettings, label: bool) -> dict[str, str]:
     return out
 
 
-# --- splitting very long series ---
-#
-# A symbol's series normally holds one row per trading day, so a window
-# partition per symbol stays small. A symbol whose rows exceed
-# ``hot_rows`` (a feed that repeats rows heavily, or very long intraday-like
-# histories) is instead cut into blocks of ``block_rows`` consecutive rows.
-# Each block also receives, as read-only halo rows, the rows its windows
-# reach into: the ``lookback`` rows before it and the ``lookahead`` rows
-# after it. Positions come from a running count over (symbol, year) and
-# (symbol, date) buckets, so no step orders a whole symbol in one task.
-
-HOT_SERIES_ROWS = 5_000_000
-BLOCK_ROWS = 1_000_000
-BLOCK_WINDOW = "PARTITION BY symbol, _block ORDER BY _pos"
-
-
-def _lookback(settings: FeatureSettings) -> int:
-    return 1 + max(
-        *settings.momentum_windows, *settings.volatility_windows, *settings.ma_windows,
-        settings.rsi_window, settings.volume_window,
-    )
-
-
-def hot_symbols(series: DataFrame, hot_rows: int) -> list[str]:
-    """Symbols with more than ``hot_rows`` rows. The count reads only the
-    symbol column and is combined map-side; the list returned to the driver
-    holds at most total rows / ``hot_rows`` names."""
-    counts = series.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_rows)
-    return [r.symbol for r in counts.select("symbol").collect()]
-
+def _staged(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
+    lagged = _stage_lags(series_bars(bars).select(*BAR_COLUMNS), settings, SERIES_WINDOW)
+    return _stage_frames(_stage_changes(lagged), settings, SERIES_WINDOW)
 
-def _blocked(series: DataFrame, settings: FeatureSettings, block_rows: int) -> DataFrame:
-    from signalframe.operators.prefix import ordered_running
 
-    lookback, lookahead = _lookback(settings), settings.forward_days
-    if block_rows <= lookback + lookahead:
-        raise ValueError("block_rows must exceed the lookback plus the lookahead")
-    order = [F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS]
-    positioned = ordered_running(
-        series.withColumn("_year", F.year("date")),
-        partition_by=["symbol"], levels=[["_year"], ["date"]], order=order, index_col="_pos",
-    )
-    own = f"CAST(floor((_pos - 1) / {block_rows}) AS BIGINT)"
-    offset = f"pmod(_pos - 1, {block_rows})"
-    targets = (
-        f"filter(array({own}, "
-        f"CASE WHEN {offset} >= {block_rows - lookback} THEN {own} + 1 END, "
-        f"CASE WHEN {offset} < {lookahead} THEN {own} - 1 END), b -> b IS NOT NULL)"
-    )
-    return positioned.selectExpr(*BAR_COLUMNS, "_pos", f"{own} AS _home", f"explode({targets}) AS _block")
-
-
-def _staged(
-    bars: DataFrame,
-    settings: FeatureSettings,
-    hot_rows: int | None = HOT_SERIES_ROWS,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    s = series_bars(bars).select(*BAR_COLUMNS)
-    hot = hot_symbols(s, hot_rows) if hot_rows is not None else []
-
-    def run(df: DataFrame, window: str) -> DataFrame:
-        return _stage_frames(_stage_changes(_stage_lags(df, settings, window)), settings, window)
-
-    if not hot:
-        return run(s, SERIES_WINDOW)
-    plain = run(s.where(~F.col("symbol").isin(hot)), SERIES_WINDOW)
-    blocked = run(_blocked(s.where(F.col("symbol").isin(hot)), settings, block_rows), BLOCK_WINDOW)
-    blocked = blocked.where("_block = _home").drop("_pos", "_home", "_block")
-    return plain.unionByName(blocked)
-
-
-def indicator_table(
-    bars: DataFrame,
-    settings: FeatureSettings = DEFAULT_SETTINGS,
-    label: bool = True,
-    hot_rows: int | None = HOT_SERIES_ROWS,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
+def indicator_table(bars: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS, label: bool = True) -> DataFrame:
     """Raw bars plus every indicator (and, with ``label``, the forward label),
-    one row per series bar, before any row is dropped. Symbols with more than
-    ``hot_rows`` rows are computed in blocks (``None`` never splits)."""
+    one row per series bar, before any row is dropped. A series has one row per
+    trading day, so the window of one symbol stays small at any table size."""
     cols = _indicator_sql(settings, label)
-    staged = _staged(bars, settings, hot_rows, block_rows)
-    return staged.selectExpr(*BAR_COLUMNS, *[f"{x} AS {n}" for n, x in cols.items()])
+    return _staged(bars, settings).selectExpr(*BAR_COLUMNS, *[f"{x} AS {n}" for n, x in cols.items()])
 
 
 # --- single-indicator queries (unused windows are pruned by the optimizer) ---
@@ -306,13 +232,11 @@ def build_features(
     bars: DataFrame,
     settings: FeatureSettings = DEFAULT_SETTINGS,
     counts: dict | None = None,
-    hot_rows: int | None = HOT_SERIES_ROWS,
-    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The labelled feature table: raw columns, every indicator, the forward
     return and the buy label, keeping only rows where all of them are present.
     With default windows a clean series of n rows keeps n - 54 rows."""
-    table = indicator_table(bars, settings, label=True, hot_rows=hot_rows, block_rows=block_rows)
+    table = indicator_table(bars, settings, label=True)
     return drop_incomplete(table, counts=counts)
 
 

@@ -24,7 +24,7 @@ from signalframe.sources.files import load_bars as _load_bars
 from signalframe.sources.files import load_companies as _load_companies
 from signalframe.sources.files import load_index as _load_index
 from signalframe.sources.files import read_bars, read_table, table_path
-from signalframe.session import data_key, fresh_path, path_exists, spread, work_path
+from signalframe.session import data_key, fresh_path, path_exists, work_path
 from signalframe.sources.tables import input_fingerprint, stage_table
 
 
@@ -65,7 +65,7 @@ def sort_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_report(_bars(spark, data_dir))
+    return jobs.logged_quality(_bars(spark, data_dir))
 
 
 def quality_report_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +273,7 @@ def monitoring_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests_ops.validate_requests(spread(read_table(spark, data_dir, "requests")))
+    return requests_ops.validate_requests(read_table(spark, data_dir, "requests"))
 
 
 def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +339,7 @@ def _winner_path(spark: SparkSession, data_dir: str) -> str:
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = _winner_path(spark, data_dir)
     out = fresh_path(spark, "scoring", data_key(data_dir))
-    requests_df = spread(read_table(spark, data_dir, "requests"))
+    requests_df = read_table(spark, data_dir, "requests")
     return jobs.batch_scoring_job(spark, requests_df, model_path, out, f"{out}/prediction_log")
 
 

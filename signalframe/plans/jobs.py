@@ -38,10 +38,15 @@ def ingest_job(spark: SparkSession, bars_path: str, tickers: Iterable[str] | Non
     report of the kept bars. Nothing is written; no bar is rejected beyond the
     all-empty ones the loader drops."""
     bars = cleaning.filter_symbols(load_bars(spark, bars_path, sort=False), tickers)
+    return logged_quality(bars)
+
+
+def logged_quality(bars: DataFrame) -> DataFrame:
+    """The quality report of bars, computed once, logged and returned."""
     report = quality.quality_report(bars)
     row = report.first()
-    log.info("bar quality: %s", row.asDict() if row else None)
-    return report
+    log.info("bar quality: %s", row.asDict())
+    return bars.sparkSession.createDataFrame([row], report.schema)
 
 
 def feature_job(

@@ -38,14 +38,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint directory of the session, set to a fresh local
-    folder only when the session has none."""
+    """The shared checkpoint directory of the session. A session on one machine
+    that has none gets a fresh local folder; a cluster's must name one, as its
+    machines can't see each other's folders."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="signalframe-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
@@ -79,16 +82,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def spread(df):
-    """Round-robin a thinly split input over the session's cores before
-    CPU-heavy per-row work. On a cluster, large inputs already arrive in far
-    more splits than there are cores and are returned unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def checkpointed(df):
     """Write a small intermediate table to the checkpoint directory and read
     it back, so plans that use it several times compute it once and a lost

@@ -129,21 +129,8 @@ def test_assembled_matrix_keeps_feature_order(spark):
     assert names[0] == "daily_return" and names[-1] == "lower_shadow" and len(names) == 23
 
 
-def test_blocked_series_equal_plain_windows(spark):
-    # Three symbols with repeated keys; forcing every symbol through the
-    # blocked path with blocks barely longer than the lookback must not
-    # change a single value.
-    parts = []
-    for k, sym in enumerate(["AAA", "BBB", "CCC"]):
-        parts.append(bars_from_prices(spark, _walk(150 + 40 * k, 20 + k), symbol=sym,
-                                      volumes=[10.0 + i for i in range(150 + 40 * k)]))
-    bars = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    bars = bars.unionByName(bars.where("date = date'2020-02-10'"))
-    plain = features.indicator_table(bars, hot_rows=None).collect()
-    blocked = features.indicator_table(bars, hot_rows=100, block_rows=60).collect()
-
-    def key(r):
-        return [str(x) for x in r]
-
-    assert sorted(plain, key=key) == sorted(blocked, key=key)
-    assert sorted(features.hot_symbols(features.series_bars(bars), 200)) == ["CCC"]
+def test_momentum_over_one_row_equals_the_daily_return(spark):
+    bars = bars_from_prices(spark, [10.0, 11.0, 12.1, 13.31])
+    found = features.momentum(bars, windows=(1, 2))
+    approx(col_values(found, "momentum_1d"), [None, 0.1, 0.1, 0.1])
+    approx(col_values(found, "momentum_2d"), [None, None, 0.21, 0.21])

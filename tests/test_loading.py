@@ -3,7 +3,7 @@ import os
 import tempfile
 
 from signalframe.operators import cleaning, quality
-from signalframe.schema import BAR_SCHEMA
+from signalframe.schema import BAR_SCHEMA, feature_table_schema
 from signalframe.sources import files, sinks
 
 
@@ -122,3 +122,11 @@ def test_prediction_log_appends_and_rejects_clashes(spark, small_dir):
             with open(os.path.join(path, name)) as fh:
                 text += fh.read()
     assert '":null' in text  # missing indicators are written as explicit nulls
+
+
+def test_saved_symbols_keep_spaces_quotes_and_line_breaks(spark, tmp_path):
+    symbols = [" ABC ", 'A"B', "A\nB", "A,B", "\tA", '"']
+    schema = feature_table_schema()
+    rows = [tuple(s if f.name == "symbol" else None for f in schema) for s in symbols]
+    path = sinks.save_features(spark.createDataFrame(rows, schema), str(tmp_path / "features"))
+    assert sorted(r.symbol for r in sinks.read_features(spark, path).collect()) == sorted(symbols)
