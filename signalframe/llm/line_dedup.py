@@ -2,8 +2,8 @@
 
 A set-similarity join of the lines' words: words are ordered by rarity, and two
 lines can only be similar if they share one of their rarest few (the prefix).
-Length and place of a shared word rule out most pairs; the others are confirmed
-on full word sets. Lines with equal sets are compared once.
+Length, place of a shared word, and a bitmap of the words rule out most pairs;
+the others are confirmed on full word sets. Lines with equal sets are compared once.
 
 A line goes as soon as one earlier match is found. So it is first compared with
 the earliest line of each of its prefix words, which settles the copies of a
@@ -24,7 +24,8 @@ from signalframe.llm.words import Words, mix, slices, split_words, word_hashes
 
 SIMILARITY_PERCENT = 90
 #: Word frequencies are summed up in so many classes of hashes, whatever the size of the vocabulary.
-FREQUENCY_CLASSES = 1 << 16
+#: Words of one class count as equally rare, which costs time and changes no result.
+FREQUENCY_CLASSES = 1 << 21
 
 _LINE = ["doc_id", "line"]
 
@@ -46,17 +47,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in slices(batch):
             total += np.bincount(_class_of(word_hashes(split_words(piece.column("text")))), minlength=FREQUENCY_CLASSES)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(FREQUENCY_CLASSES)), pa.array(total)], ["class", "uses"])
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["class", "uses"])
 
 
-def _line_sets(piece: pa.RecordBatch, uses: np.ndarray):
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """How common the words of each class are, in steps of an eighth of a doubling."""
+    counted = texts.select("text").mapInArrow(_count, "class long, uses long").groupBy("class").agg(F.sum("uses").alias("uses")).toArrow()
+    steps = np.zeros(FREQUENCY_CLASSES, np.uint16)
+    steps[counted.column("class").to_numpy()] = 8 * np.log2(counted.column("uses").to_numpy())
+    return steps
+
+
+def _line_sets(piece: pa.RecordBatch, commonness: np.ndarray):
     """Words of each line as sets in order of rarity: hashes, where each line
     begins, and the lines' texts and numbers."""
     words = split_words(piece.column("text"))
     hashes = word_hashes(words)
     text_of, line = _lines_of(words)
     place = text_of.astype(np.int64) << 32 | line
-    order = np.lexsort((hashes, uses[_class_of(hashes)], place))
+    order = np.lexsort((hashes, commonness[_class_of(hashes)], place))
     hashes, place = hashes[order], place[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (place[1:] != place[:-1])
@@ -65,11 +75,11 @@ def _line_sets(piece: pa.RecordBatch, uses: np.ndarray):
     return hashes, np.append(first, len(hashes)), place[first] >> 32, place[first] & 0xFFFFFFFF
 
 
-def _describe(uses: np.ndarray, percent: int):
+def _describe(commonness: np.ndarray, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                hashes, first, text_of, line = _line_sets(piece, uses)
+                hashes, first, text_of, line = _line_sets(piece, commonness)
                 if not len(line):
                     continue
                 size = np.diff(first)
@@ -81,18 +91,19 @@ def _describe(uses: np.ndarray, percent: int):
                     pa.array(size, pa.int64()),
                     pa.array(np.add.reduceat(hashes, first[:-1]).view(np.int64)),
                     pa.array(np.bitwise_xor.reduceat(mix(hashes), first[:-1]).view(np.int64)),
+                    pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first[:-1]).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array(hashes[at < np.repeat(prefix, size)].view(np.int64))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, [*_LINE, "size", "key", "key2", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, [*_LINE, "size", "key", "key2", "bits", "prefix"])
 
     return run
 
 
-def _sets_of(uses: np.ndarray):
+def _sets_of(commonness: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                hashes, first, text_of, line = _line_sets(piece, uses)
+                hashes, first, text_of, line = _line_sets(piece, commonness)
                 asked = piece.column("lines").to_pylist()
                 wanted = [i for i, (t, n) in enumerate(zip(text_of.tolist(), line.tolist())) if n in asked[t]]
                 sets = [np.sort(hashes[first[i] : first[i + 1]]).tobytes() for i in wanted]
@@ -115,9 +126,12 @@ def _similar(percent: int):
 
 
 def _may_match(percent: int) -> Column:
-    """Whether an earlier entry and a later one pass the length and place filters."""
+    """Whether an earlier entry and a later one pass the filters of length, place
+    and bitmap. Each word that only one line has flips one bit at most."""
+    both = F.col("size") + F.col("first.size")
     common = F.least("at", "first.at") + F.least(F.col("size") - F.col("at"), F.col("first.size") - F.col("first.at"))
-    return (F.struct("first.doc_id", "first.line") < F.struct(*_LINE)) & (common * (100 + percent) >= percent * (F.col("size") + F.col("first.size")))
+    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("first.bits")))
+    return (F.struct("first.doc_id", "first.line") < F.struct(*_LINE)) & (common * (100 + percent) >= percent * both) & (apart * (100 + percent) <= (100 - percent) * both)
 
 
 def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,34 +144,31 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, id_c
     with words), n_removed and removed (their numbers, in order), for each id.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    counted = texts.select("text").mapInArrow(_count, "class long, uses long").groupBy("class").agg(F.sum("uses").alias("uses"))
-    uses = np.zeros(FREQUENCY_CLASSES, np.int64)
-    for row in counted.collect():
-        uses[row["class"]] = row["uses"]
+    commonness = _commonness(texts)
 
-    schema = "doc_id long, line long, size long, key long, key2 long, prefix array<long>"
-    lines = stored(texts.mapInArrow(_describe(uses, percent), schema), "lines")
+    schema = "doc_id long, line long, size long, key long, key2 long, bits long, prefix array<long>"
+    lines = stored(texts.mapInArrow(_describe(commonness, percent), schema), "lines")
     same = ["size", "key", "key2"]
-    owners = stored(lines.groupBy(*same).agg(F.min(F.struct(*_LINE)).alias("owner"), F.min("prefix").alias("prefix")).select("owner.*", *same, "prefix"), "distinct_lines")
-    entries = owners.select(*_LINE, "size", F.posexplode("prefix").alias("at", "word"))
-    heads = entries.groupBy("word").agg(F.min(F.struct(*_LINE, "size", "at")).alias("first"), F.count("*").alias("uses")).where("uses > 1")
+    owners = lines.groupBy(*same).agg(F.min(F.struct(*_LINE)).alias("owner"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
+    owners = stored(owners.select("owner.*", *same, "bits", "prefix"), "distinct_lines")
+    entry = [*_LINE, "size", "at", "bits"]
+    entries = owners.select(*_LINE, "size", "bits", F.posexplode("prefix").alias("at", "word"))
+    heads = entries.groupBy("word").agg(F.min(F.struct(*entry)).alias("first"), F.count("*").alias("uses")).where("uses > 1")
     shared = stored(entries.join(heads, "word"), "shared_words")
 
-    first_pairs = shared.where(_may_match(percent)).select(*_LINE, "first.doc_id", "first.line").toDF(*_LINE, "first_doc", "first_line").distinct()
-    needed = shared.where("uses > 2").select(*_LINE).union(first_pairs.select(*_LINE)).union(first_pairs.select("first_doc", "first_line"))
-    needed = needed.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    sets = stored(texts.join(needed, "doc_id").select("doc_id", "text", "lines").mapInArrow(_sets_of(uses), "doc_id long, line long, words binary").dropDuplicates(_LINE), "line_words")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        others = sets.toDF("first_doc", "first_line", "others")
-        both = pairs.join(sets, _LINE).join(others, ["first_doc", "first_line"]).select(*_LINE, "words", "others")
-        return stored(both.mapInArrow(_similar(percent), "doc_id long, line long").distinct(), "similar_lines")
-
-    gone = confirmed(first_pairs)
-    busy = shared.where("uses > 2")
-    earlier = busy.select("word", F.struct(*_LINE, "size", "at").alias("other"))
-    left = busy.join(gone, _LINE, "left_anti").drop("first").join(earlier, "word").withColumnRenamed("other", "first").where(_may_match(percent))
-    gone = gone.union(confirmed(left.select(*_LINE, "first.doc_id", "first.line").toDF(*_LINE, "first_doc", "first_line").distinct()))
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Lines that are confirmed to be like an earlier one, among pairs of entries."""
+        pairs = stored(pairs.where(_may_match(percent)).select(*_LINE, "first.doc_id", "first.line").toDF(*_LINE, "first_doc", "first_line").distinct(), "line_pairs")
+        needed = pairs.select(*_LINE).union(pairs.select("first_doc", "first_line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+        sets = texts.join(needed, "doc_id").select("doc_id", "text", "lines").mapInArrow(_sets_of(commonness), "doc_id long, line long, words binary")
+        sets = stored(sets.dropDuplicates(_LINE), "line_words")
+        both = pairs.join(sets, _LINE).join(sets.toDF("first_doc", "first_line", "others"), ["first_doc", "first_line"])
+        return stored(both.select(*_LINE, "words", "others").mapInArrow(_similar(percent), "doc_id long, line long").distinct(), "similar_lines")
+
+    gone = similar(shared)
+    busy = shared.where("uses > 2").drop("first")
+    earlier = busy.select("word", F.struct(*entry).alias("first"))
+    gone = gone.union(similar(busy.join(gone, _LINE, "left_anti").join(earlier, "word")))
 
     judged = owners.join(gone.withColumn("matched", F.lit(True)), _LINE, "left").select(*same, F.struct(*_LINE).alias("owner"), F.coalesce("matched", F.lit(False)).alias("matched"))
     removed = F.when(F.col("matched") | (F.struct(*_LINE) != F.col("owner")), F.col("line"))
