@@ -120,17 +120,13 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "actual_signal
     positive scores higher, ties counting one half; 0.0 when a class is absent.
 
     Rows are first counted per distinct score (combined map-side); the running
-    count of negatives below each score comes from a bucketed running total,
-    so no task orders the raw rows.
+    count of negatives below each score comes from a running total over ranges
+    of scores, so no task orders all of them.
     """
     per_score = scored.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
-    bucketed = per_score.withColumn("_bucket", F.floor(F.col(score) * 1000))
-    run = ordered_running(
-        bucketed, levels=[["_bucket"]], order=[score], partition_by=list(by),
-        sums={"cum_neg": F.col("neg").cast("double")},
-    )
+    run = ordered_running(per_score, order=[score], partition_by=by, sums={"cum_neg": F.col("neg").cast("double")})
     contrib = F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.lit(0.5) * F.col("neg"))
     agg = run.groupBy(*by).agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
@@ -180,11 +176,9 @@ def equity_curve(log: DataFrame) -> DataFrame:
     """Running value of one dollar following the signals and of buying every
     row, over all rows as one series ordered by date, symbol, ts, prediction,
     daily_return."""
-    rows = strategy_rows(log).withColumn("_hour", F.date_trunc("hour", "ts"))
     run = ordered_running(
-        rows,
-        levels=[["date"], ["symbol"], ["_hour"]],
-        order=["ts", "prediction", "daily_return"],
+        strategy_rows(log),
+        order=["date", "symbol", "ts", "prediction", "daily_return"],
         products={
             "cumulative_strategy": F.lit(1.0) + F.col("strategy_return"),
             "cumulative_buyhold": F.lit(1.0) + F.col("daily_return"),
@@ -199,12 +193,10 @@ def equity_curve(log: DataFrame) -> DataFrame:
 
 def equity_curve_by_symbol(log: DataFrame) -> DataFrame:
     """Running strategy and buy-and-hold value per symbol."""
-    rows = strategy_rows(log).withColumn("_hour", F.date_trunc("hour", "ts"))
     run = ordered_running(
-        rows,
+        strategy_rows(log),
         partition_by=["symbol"],
-        levels=[["date"], ["_hour"]],
-        order=["ts", "prediction", "daily_return"],
+        order=["date", "ts", "prediction", "daily_return"],
         products={
             "cumulative_strategy": F.lit(1.0) + F.col("strategy_return"),
             "cumulative_buyhold": F.lit(1.0) + F.col("daily_return"),
@@ -251,28 +243,28 @@ def backtest_metrics(
 # --- signal performance ---
 
 
-def signal_performance(
-    outcomes: DataFrame,
-    by: Sequence = (),
-    accuracy_threshold: float = 0.60,
-    with_time: bool = False,
-) -> DataFrame:
-    """Accuracy and F1 of class 1 (4 places), an alert when accuracy is below
-    the threshold, summed strategy and buy-and-hold returns (plain sums, not
-    compounded), and class counts; one row per ``by`` group."""
-    pred, act = F.col("prediction"), F.col("actual_signal")
-    agg = outcomes.groupBy(*by).agg(
+def performance_sums(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The counts and sums that :func:`performance_metrics` needs, per group.
+    Those of several parts of a log add up to those of the whole."""
+    pred = F.col("prediction")
+    return outcomes.groupBy(*by).agg(
         *_confusion_aggs("prediction", "actual_signal"),
         F.sum(pred.cast("double") * F.col("daily_return")).alias("_strategy"),
         F.sum("daily_return").alias("_buyhold"),
         F.count_if(pred == 1).cast("bigint").alias("n_buy"),
         F.count_if(pred == 0).cast("bigint").alias("n_hold"),
     )
+
+
+def performance_metrics(
+    sums: DataFrame, by: Sequence[str] = (), accuracy_threshold: float = 0.60, with_time: bool = False
+) -> DataFrame:
+    """Accuracy and F1 of class 1 (4 places), an alert when accuracy is below
+    the threshold, summed strategy and buy-and-hold returns (plain sums, not
+    compounded), and class counts; one row per row of sums."""
     m = _metric_columns()
-    names = [c if isinstance(c, str) else None for c in by]
-    keys = [F.col(n) for n in names if n]
     out = [
-        *keys,
+        *by,
         half_even(m["accuracy"], 4).alias("accuracy"),
         half_even(m["f1"], 4).alias("f1"),
         (m["accuracy"] < F.lit(accuracy_threshold)).alias("accuracy_alert"),
@@ -284,7 +276,14 @@ def signal_performance(
     ]
     if with_time:
         out.append(F.current_timestamp().alias("report_time"))
-    return agg.select(*out)
+    return sums.select(*out)
+
+
+def signal_performance(
+    outcomes: DataFrame, by: Sequence[str] = (), accuracy_threshold: float = 0.60, with_time: bool = False
+) -> DataFrame:
+    """The performance report of each ``by`` group of predictions."""
+    return performance_metrics(performance_sums(outcomes, by), by, accuracy_threshold, with_time)
 
 
 # --- reference SQL (DuckDB) over ``bars`` and ``prediction_log`` ---

@@ -1,12 +1,10 @@
 """Running totals over a total order, without one task seeing all rows.
 
-A window with no PARTITION BY runs in a single task. Instead, rows are
-grouped into buckets that follow the order (for example by date, then symbol,
-then hour of the timestamp). Per-bucket totals are aggregated (combined
-map-side), running totals of the buckets are computed level by level on those
-small tables, and each row finally adds the running value inside its own
-bucket, a window partitioned by the finest bucket keys. Only the coarsest
-bucket table (say, one row per trading day) is ordered by one task.
+A window with no PARTITION BY runs in a single task. Instead, rows are dealt to
+partitions by ranges of the whole order and written with their partition's
+number. Totals per partition make a small table, whose running totals are added
+to those inside each partition. The ranges follow the data, so a day, an hour or
+a score that holds most of the rows is spread over many partitions.
 """
 
 from __future__ import annotations
@@ -16,17 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.session import checkpointed
-
-
-def _cols(order: Sequence) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
+from signalframe.session import written
 
 
 def ordered_running(
     df: DataFrame,
-    levels: Sequence[Sequence[str]],
-    order: Sequence,
+    order: Sequence[str | Column],
     partition_by: Sequence[str] = (),
     sums: dict[str, Column] | None = None,
     products: dict[str, Column] | None = None,
@@ -35,82 +28,38 @@ def ordered_running(
 ) -> DataFrame:
     """Add inclusive running sums, running products and a 1-based position.
 
-    The total order is ``partition_by`` (running values restart per group),
-    then the bucket columns of ``levels`` from coarse to fine, then ``order``
-    inside the finest bucket. Bucket keys must be non-NULL. ``total_col``
-    receives the row count of the whole ``partition_by`` group.
+    Rows are ordered by ``order``; with ``partition_by`` the running values start
+    anew in each group, whose keys must be non-NULL. ``total_col`` receives the
+    row count of the whole group.
     """
-    sums = dict(sums or {})
-    products = dict(products or {})
-    part = list(partition_by)
-    keys: list[list[str]] = []
-    acc = list(part)
-    for lvl in levels:
-        acc = acc + list(lvl)
-        keys.append(list(acc))
-    finest = keys[-1]
+    sums, products = sums or {}, products or {}
+    groups = list(partition_by)
+    values = [c.alias(f"_v_{n}") for n, c in {**sums, **products}.items()]
+    dealt = df.select("*", *values).repartitionByRange(*groups, *order).withColumn("_part", F.spark_partition_id())
+    rows = written(dealt, "ordered_rows")
 
-    base = df.select("*", *[c.alias(f"_sv_{n}") for n, c in sums.items()],
-                     *[c.alias(f"_pv_{n}") for n, c in products.items()])
-    metric_aggs = (
-        [F.count(F.lit(1)).alias("_n")]
-        + [F.sum(f"_sv_{n}").alias(f"_s_{n}") for n in sums]
-        + [F.product(f"_pv_{n}").alias(f"_p_{n}") for n in products]
+    totals = rows.groupBy(*groups, "_part").agg(
+        F.count("*").alias("_n"),
+        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums],
+        *[F.product(f"_v_{n}").alias(f"_t_{n}") for n in products],
+    )
+    group = Window.partitionBy(*groups)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *groups,
+        "_part",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.sum("_n").over(group).alias("_total"),
+        *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0.0)).alias(f"_b_{n}") for n in sums],
+        *[F.coalesce(F.product(f"_t_{n}").over(before), F.lit(1.0)).alias(f"_b_{n}") for n in products],
     )
-    # One row per finest bucket, written once: every level reads it, and the
-    # raw rows are scanned only twice (for these totals and for the final
-    # in-bucket window).
-    totals = checkpointed(base.groupBy(*finest).agg(*metric_aggs))
-
-    def roll(table: DataFrame, lvl_keys: list[str]) -> DataFrame:
-        return table.groupBy(*lvl_keys).agg(
-            F.sum("_n").alias("_n"),
-            *[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in sums],
-            *[F.product(f"_p_{n}").alias(f"_p_{n}") for n in products],
-        )
-
-    def exclusive(table: DataFrame, lvl_keys: list[str], within: list[str], by: Sequence[str]) -> DataFrame:
-        w = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        out = [
-            *[F.col(k) for k in lvl_keys],
-            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_pn"),
-            *[F.coalesce(F.sum(f"_s_{n}").over(w), F.lit(0.0)).alias(f"_ps_{n}") for n in sums],
-            *[F.coalesce(F.product(f"_p_{n}").over(w), F.lit(1.0)).alias(f"_pp_{n}") for n in products],
-        ]
-        if total_col:
-            out.append(F.sum("_n").over(Window.partitionBy(*within)).alias("_total"))
-        return table.select(*out)
-
-    prefix = exclusive(totals if len(keys) == 1 else roll(totals, keys[0]), keys[0], part, levels[0])
-    for i in range(1, len(keys)):
-        level_table = totals if i == len(keys) - 1 else roll(totals, keys[i])
-        inner = exclusive(level_table, keys[i], keys[i - 1], levels[i])
-        parent = prefix.select(
-            *keys[i - 1],
-            F.col("_pn").alias("_qn"),
-            *[F.col(f"_ps_{n}").alias(f"_qs_{n}") for n in sums],
-            *[F.col(f"_pp_{n}").alias(f"_qp_{n}") for n in products],
-            *([F.col("_total").alias("_qt")] if total_col else []),
-        )
-        joined = inner.drop("_total") if total_col else inner
-        joined = joined.join(parent, on=keys[i - 1])
-        prefix = joined.select(
-            *keys[i],
-            (F.col("_pn") + F.col("_qn")).alias("_pn"),
-            *[(F.col(f"_ps_{n}") + F.col(f"_qs_{n}")).alias(f"_ps_{n}") for n in sums],
-            *[(F.col(f"_pp_{n}") * F.col(f"_qp_{n}")).alias(f"_pp_{n}") for n in products],
-            *([F.col("_qt").alias("_total")] if total_col else []),
-        )
 
-    rows = base.join(prefix, on=finest)
-    w_rows = Window.partitionBy(*finest).orderBy(*_cols(order))
-    running = w_rows.rowsBetween(Window.unboundedPreceding, 0)
-    extra = []
+    inside = Window.partitionBy(*groups, "_part").orderBy(*order)
+    running = inside.rowsBetween(Window.unboundedPreceding, 0)
+    added = [(F.col(f"_b_{n}") + F.sum(f"_v_{n}").over(running)).alias(n) for n in sums]
+    added += [(F.col(f"_b_{n}") * F.product(f"_v_{n}").over(running)).alias(n) for n in products]
     if index_col:
-        extra.append((F.col("_pn") + F.row_number().over(w_rows)).cast("bigint").alias(index_col))
-    extra += [(F.col(f"_ps_{n}") + F.sum(f"_sv_{n}").over(running)).alias(n) for n in sums]
-    extra += [(F.col(f"_pp_{n}") * F.product(f"_pv_{n}").over(running)).alias(n) for n in products]
+        added.append((F.col("_before") + F.row_number().over(inside)).cast("bigint").alias(index_col))
     if total_col:
-        extra.append(F.col("_total").cast("bigint").alias(total_col))
-    keep = [c for c in df.columns]
-    return rows.select(*keep, *extra)
+        added.append(F.col("_total").cast("bigint").alias(total_col))
+    return rows.join(offsets, [*groups, "_part"]).select(*df.columns, *added)

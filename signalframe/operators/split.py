@@ -2,8 +2,8 @@
 
 The feature table is cut by row count in one global order (date, symbol, then
 the series tie order), so a cut may fall inside a date. Positions come from
-per-date counts and a running offset over the dates (one small ordered table)
-plus a row number inside each date, never from one window over every row.
+row numbers inside ranges of that order and the sizes of the ranges before,
+never from one window over every row.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from signalframe.schema import TIE_BREAK_COLUMNS
 SPLITS = ("train", "val", "test")
 
 
-def _within_date_order():
-    return [F.col("symbol").asc()] + [F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS]
+def _global_order():
+    return [F.col("date").asc(), F.col("symbol").asc()] + [F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS]
 
 
 def time_split(features: DataFrame, test_size: float = 0.2, val_size: float = 0.1) -> DataFrame:
@@ -30,8 +30,7 @@ def time_split(features: DataFrame, test_size: float = 0.2, val_size: float = 0.
     val_fraction = 1 - test_size
     indexed = ordered_running(
         features,
-        levels=[["date"]],
-        order=_within_date_order(),
+        order=_global_order(),
         index_col="row_index",
         total_col="_rows",
     )
