@@ -207,34 +207,36 @@ def _compare_blocks(percent: int):
         if own:
             first = np.cumsum([0, *map(len, own)])[:-1]
             every, sizes = np.concatenate(own), np.array([*map(len, own)])
-            for doc, shingles in zip(asking.column("doc").to_pylist(), asking.column("shingles").to_pylist()):
+            for home, shingles in zip(asking.column("home").to_pylist(), asking.column("shingles").to_pylist()):
                 x = np.frombuffer(shingles, np.uint64)
                 common = np.add.reduceat((x[np.minimum(np.searchsorted(x, every), len(x) - 1)] == every).astype(np.int64), first)
-                linked = np.flatnonzero(100 * common >= percent * (len(x) + sizes - common))
-                found += [(doc, members.column("doc")[int(i)].as_py()) for i in linked[:1]]
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                if np.any(100 * common >= percent * (len(x) + sizes - common)):
+                    found.append(home)
+        found = list(set(found))
+        return pa.table({"a": pa.array(found, pa.int64()), "b": pa.array([key[0].as_py()] * len(found), pa.int64())})
 
     return run
 
 
 def _links_between(pairs: DataFrame, sets: DataFrame, names: DataFrame, percent: int) -> DataFrame:
-    """A link, if there is one, from each document to each other group that it may
-    belong to. Groups are compared whole where a pair of their members looks
-    similar: the documents of the smaller one with all of the larger, in blocks."""
-    grouped = sets.join(names.withColumnRenamed("node", "doc"), "doc", "left").select("doc", "shingles", F.coalesce("component", "doc").alias("group"))
-    grouped = stored(grouped, "grouped_sets")
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
-    place = grouped.select("doc", "group").join(sizes, "group").select("doc", F.struct("size", "group").alias("place"))
-    ends = pairs.select("a", "b").join(place.select(F.col("doc").alias("a"), F.col("place").alias("x")), "a").join(place.select(F.col("doc").alias("b"), F.col("place").alias("y")), "b")
+    """Links (a, b) between whole groups. Groups are compared where a pair of their
+    members looks similar: the documents of the smaller one with all of the larger,
+    in blocks. Only their sets are read."""
+    members = sets.select("doc").join(names.withColumnRenamed("node", "doc"), "doc", "left").select("doc", F.coalesce("component", "doc").alias("group"))
+    members = stored(members, "group_members")
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    place = members.join(sizes, "group").select("doc", F.struct("size", "group").alias("place"))
+    ends = pairs.select("a", "b").join(place.toDF("a", "x"), "a").join(place.toDF("b", "y"), "b")
     near = stored(ends.where("x <> y").select(F.least("x", "y")["group"].alias("group"), F.greatest("x", "y").alias("larger")).distinct(), "groups_apart")
+    met = near.select(F.explode(F.array("group", "larger.group")).alias("group")).distinct()
+    grouped = stored(sets.join(members.join(met, "group"), "doc").select("doc", "shingles", "group", F.col("group").alias("home")), "grouped_sets")
 
-    asking = near.join(grouped, "group").select(F.col("larger.group").alias("group"), "doc", "shingles")
+    asking = near.join(grouped, "group").select(F.col("larger.group").alias("group"), "doc", "shingles", "home")
     blocks = near.join(sizes, "group").groupBy(F.col("larger.group").alias("group")).agg(F.ceil(F.sum("size") / BLOCK).alias("asking_blocks"), F.ceil(F.max("larger.size") / BLOCK).alias("blocks"))
 
     def dealt(df: DataFrame, own: str, its_blocks: str, other: str, others: str) -> DataFrame:
         spread = df.join(blocks, "group").withColumn(own, F.pmod(F.xxhash64("doc"), its_blocks))
-        return spread.select("group", "doc", "shingles", own, F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other)).groupBy("group", "x", "y")
+        return spread.select("group", "home", "shingles", own, F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other)).groupBy("group", "x", "y")
 
     groups = dealt(asking, "x", "asking_blocks", "y", "blocks").cogroup(dealt(grouped.select(*[F.col(c).alias(c) for c in grouped.columns]), "y", "blocks", "x", "asking_blocks"))
     return stored(groups.applyInArrow(_compare_blocks(percent), "a long, b long"), "links_between")
@@ -264,7 +266,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     best = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", -F.col("a"))).alias("a")), "best_pairs")
     links = _links(best, sets, percent)
     names = stored(connected_components(links), "first_components")
-    names = connected_components(links.union(_links_between(pairs, sets, names, percent)))
+    joined = connected_components(_links_between(pairs, sets, names, percent))
+    names = names.join(joined.toDF("component", "whole"), "component", "left").select("node", F.coalesce("whole", "component").alias("component")).union(joined).distinct()
 
     named = owners.join(names.withColumnRenamed("node", "doc"), "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     result = sketched.drop("sketch").join(named, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
