@@ -115,6 +115,18 @@ def classification_metrics(
     return agg.select(*by, F.col("_n").cast("bigint").alias("n"), *[c.alias(k) for k, c in m.items()])
 
 
+def confidence_calibration(outcomes: DataFrame) -> DataFrame:
+    """How often predictions of each confidence came true. Bands are five
+    percentage points wide and named by their lower end; 100 % is in the last."""
+    known = outcomes.where(F.abs("confidence") < float("inf"))
+    band = F.least(F.floor(F.round(F.col("confidence") * 10_000) / 500) * 5, F.lit(95)).cast("int")
+    return known.groupBy("prediction", band.alias("band")).agg(
+        F.count("*").alias("n"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("actual_signal") == F.col("prediction")).cast("int")).alias("hit_rate"),
+    )
+
+
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "actual_signal", by: Sequence[str] = ()) -> DataFrame:
     """Exact ROC AUC: the share of (positive, negative) pairs where the
     positive scores higher, ties counting one half; 0.0 when a class is absent.

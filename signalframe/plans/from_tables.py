@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.operators import cleaning, drift, evaluation, features, quality, split
+from signalframe.operators import cleaning, drift, evaluation, features, history, quality, split
 from signalframe.operators import models
 from signalframe.operators import requests as requests_ops
 from signalframe.plans import jobs
@@ -205,6 +205,10 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc(_outcomes(spark, data_dir))
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confidence_calibration(_outcomes(spark, data_dir))
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.approx_roc_auc(_outcomes(spark, data_dir))
 
@@ -256,6 +260,10 @@ def drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_by_month(_train_features(spark, data_dir), _log(spark, data_dir), FEATURE_COLUMNS)
 
 
+def feature_drift_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.drift_by_symbol(_train_features(spark, data_dir), _log(spark, data_dir), FEATURE_COLUMNS)
+
+
 def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.split_drift(_split_table(spark, data_dir), FEATURE_COLUMNS)
 
@@ -280,9 +288,17 @@ def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_ops.request_error_counts(validate_requests(spark, data_dir))
 
 
+def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.scoring_latency(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "responses"))
+
+
 # --- models, scoring and whole jobs ---
 
 
+def runs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.runs_history(read_table(spark, data_dir, "training_runs"))
+
+
 def _input_key(spark: SparkSession, data_dir: str) -> str:
     return f"{data_key(data_dir)}-{input_fingerprint(spark, [table_path(data_dir, 'bars')])}"
 
