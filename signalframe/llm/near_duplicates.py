@@ -3,8 +3,10 @@
 Each document is reduced to the least hashes of its word shingles. Independent
 trees deal documents to nodes by chosen ones of these values. In small nodes all
 pairs are compared. In a large node every document is compared with one of them,
-the pivot; those like it are done there, the others branch again. Pairs that look
-alike are confirmed on the full shingle sets, and links form components.
+the pivot; those like it are done there, the others branch again. A task follows
+a node down to its last branch, unless the node has more documents than a task
+should hold: then its next level is dealt to all tasks. Pairs that look alike are
+confirmed on the full shingle sets, and links form components.
 
 Documents with equal sets are one node from the start, and a dense group costs a
 pivot and a comparison for each member, not all its pairs.
@@ -13,6 +15,7 @@ pivot and a comparison for each member, not all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +33,13 @@ VALUES = 64
 #: shares none of them once in 2 * 10**8 times.
 BRANCHES = 12
 SMALL_NODE = 24
+#: Documents of a node that one task holds, about 5 MB.
+TASK_NODE = 20_000
 #: Shares of equal values: from the first a pair is confirmed on full sets (three
 #: standard errors below 80 %), from the second a document is done in a node.
 CANDIDATE, DONE = 0.65, 0.75
+#: From this share on, a pair is almost surely a link.
+SURE = 0.9
 #: Documents of one group that a task compares at once with as many of another.
 BLOCK = 256
 
@@ -86,10 +93,18 @@ def _values(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, VALUES)
 
 
+def _next_value(node: np.ndarray) -> np.ndarray:
+    """The value by which a node branches."""
+    return (mix(node) % np.uint64(VALUES)).astype(np.int64)
+
+
+def _child(node: np.ndarray, chosen: np.ndarray, value: np.ndarray) -> np.ndarray:
+    return mix(mix(node + chosen.astype(np.uint64)) ^ value.astype(np.uint64))
+
+
 def _nodes(batch: pa.RecordBatch, parents: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
     """Deal the documents to the nodes of their chosen values below their parents."""
-    values = np.take_along_axis(_values(batch.column("sketch")), chosen, 1).astype(np.uint64)
-    node = mix(mix(parents + chosen.astype(np.uint64)) ^ values)
+    node = _child(parents, chosen, np.take_along_axis(_values(batch.column("sketch")), chosen, 1))
     doc = np.repeat(batch.column("doc").to_numpy(), chosen.shape[1])
     return pa.RecordBatch.from_arrays([pa.array(node.ravel().view(np.int64)), pa.array(doc)], ["node", "doc"])
 
@@ -103,37 +118,64 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parents = batch.column("node").to_numpy().view(np.uint64)[:, None]
-        chosen = (mix(parents) % np.uint64(VALUES)).astype(np.int64)
-        yield _nodes(batch, parents, chosen)
-
-
-def _compare_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs of each node's rows, which follow each other."""
-    held = None
-    for batch in _with_end(batches):
-        waiting = [b for b in (held, batch) if b is not None]
-        if not waiting:
-            return
-        rows = pa.Table.from_batches(waiting).combine_chunks()
-        node = rows.column("node").to_numpy()
-        ready = len(node) if batch is None else int(np.searchsorted(node, node[-1])) if len(node) else 0
-        held = rows.slice(ready).to_batches()[0] if ready < len(node) else None
-        rows, node = rows.slice(0, ready), node[:ready]
-        if not ready:
+        yield _nodes(batch, parents, _next_value(parents))
+
+
+def _all_pairs(node: np.ndarray, doc: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All pairs within small nodes, whose documents follow each other."""
+    for step in range(1, SMALL_NODE):
+        at = np.flatnonzero(node[step:] == node[:-step])
+        if not len(at):
+            break
+        yield from _alike(doc[at], doc[at + step], (values[at] == values[at + step]).mean(axis=1))
+
+
+def _alike(x: np.ndarray, y: np.ndarray, like: np.ndarray) -> Iterator[pa.RecordBatch]:
+    pick = (like >= CANDIDATE) & (x != y)
+    if pick.any():
+        x, y = x[pick], y[pick]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(like[pick])], ["a", "b", "alike"])
+
+
+def _explore(node: np.ndarray, doc: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Follow whole nodes down to their last branches, all of a level at once."""
+    while len(node):
+        order = np.lexsort((mix(node ^ doc.view(np.uint64)), node))
+        node, doc, values = node[order], doc[order], values[order]
+        first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        size = np.diff(np.append(first, len(node)))
+        small = np.repeat(size <= SMALL_NODE, size)
+        yield from _all_pairs(node[small], doc[small], values[small])
+
+        pivot = np.repeat(first, size)[~small]
+        at = np.flatnonzero(~small)
+        like = (values[at] == values[pivot]).mean(axis=1)
+        yield from _alike(doc[at], doc[pivot], like)
+        at = at[(like < DONE) & (at != pivot)]
+        node, doc, values = node[at], doc[at], values[at]
+        chosen = _next_value(node)
+        node = _child(node, chosen, values[np.arange(len(at)), chosen])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similar pairs of the nodes in a partition, whose rows are sorted by node."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        doc, values = rows.column("doc").to_numpy(), _values(rows.column("sketch"))
-        for step in range(1, SMALL_NODE):
-            at = np.flatnonzero(node[step:] == node[:-step])
-            if not len(at):
-                break
-            like = (values[at] == values[at + step]).mean(axis=1)
-            at, like = at[like >= CANDIDATE], like[like >= CANDIDATE]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(doc[at + step]), pa.array(like)], ["a", "b", "alike"])
+        node = batch.column("node").to_numpy()
+        cut = int(np.searchsorted(node, node[-1]))
+        if cut or (held and held[-1].column("node")[-1].as_py() != node[0]):
+            yield from _explore(*_columns([*held, batch.slice(0, cut)]))
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield from _explore(*_columns(held))
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+def _columns(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows = pa.Table.from_batches(batches)
+    return rows.column("node").to_numpy().view(np.uint64), rows.column("doc").to_numpy(), _values(rows.column("sketch"))
 
 
 def _compare_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,30 +184,27 @@ def _compare_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "doc", "pivot")), pa.array(like)], ["node", "doc", "pivot", "alike"])
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b, alike) of the rows (doc, sketch) that look similar."""
+def candidate_pairs(sketches: DataFrame, task_node: int = TASK_NODE) -> DataFrame:
+    """Pairs (a, b, alike) of the rows (doc, sketch) that look similar, a < b. A
+    pair that several trees find is repeated."""
     parts = shuffle_parts(sketches.sparkSession)
     members = sketches.mapInArrow(_plant, "node long, doc long")
     found = []
     while True:
         sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "doc").alias("h"), "doc"))["doc"].alias("pivot")).where("size > 1")
         shared = stored(members.join(sizes, "node"), "tree_nodes")
-        small = shared.where(F.col("size") <= SMALL_NODE).join(sketches, "doc").select("node", "doc", "sketch")
-        pairs = small.repartition(parts, "node").sortWithinPartitions("node", "doc").mapInArrow(_compare_small, "a long, b long, alike double")
-        found.append(stored(pairs.distinct(), "small_node_pairs"))
-        large = shared.where(F.col("size") > SMALL_NODE)
-        pivots = large.where("doc = pivot").join(sketches, "doc").select("node", F.col("sketch").alias("pivot_sketch"))
+        whole = shared.where(F.col("size") <= task_node).join(sketches, "doc").select("node", "doc", "sketch")
+        found.append(stored(whole.repartition(parts, "node").sortWithinPartitions("node").mapInArrow(_compare, "a long, b long, alike double"), "node_pairs"))
+        large = shared.where(F.col("size") > task_node)
+        if large.isEmpty():
+            break
+        pivots = large.where("doc = pivot").join(sketches, "doc").select("node", F.col("sketch").alias("pivot_sketch")).dropDuplicates(["node"])
         both = large.join(sketches, "doc").join(pivots, "node").select("node", "doc", "pivot", "sketch", "pivot_sketch")
         judged = stored(both.mapInArrow(_compare_pivots, "node long, doc long, pivot long, alike double"), "pivot_pairs")
         found.append(judged.where((F.col("alike") >= CANDIDATE) & (F.col("doc") != F.col("pivot"))).select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"), "alike"))
-        left = judged.where(F.col("alike") < DONE)
-        if left.isEmpty():
-            break
+        left = judged.where((F.col("alike") < DONE) & (F.col("doc") != F.col("pivot")))
         members = stored(left.join(sketches, "doc").select("node", "doc", "sketch").mapInArrow(_branch, "node long, doc long").distinct(), "tree_branches")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return stored(pairs.distinct(), "candidate_pairs")
+    return reduce(DataFrame.union, found)
 
 
 def _full_sets(size: int):
@@ -242,7 +281,7 @@ def _links_between(pairs: DataFrame, sets: DataFrame, names: DataFrame, percent:
     return stored(groups.applyInArrow(_compare_blocks(percent), "a long, b long"), "links_between")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text", task_node: int = TASK_NODE) -> DataFrame:
     """Group documents whose shingle sets have ``percent`` % or more in common.
 
     A set holds the distinct runs of ``shingle_words`` words, A-Z equal to a-z; a
@@ -253,18 +292,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     sketched = stored(texts.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, key long, key2 long, sketch binary"), "sketches")
-    full = sketched.where("n_shingles > 0")
     same = ["n_shingles", "key", "key2"]
-    owners = stored(full.groupBy(*same).agg(F.min("doc_id").alias("doc")), "set_owners")
-    sketches = stored(full.join(owners, same).where("doc = doc_id").select("doc", "sketch").dropDuplicates(["doc"]), "owner_sketches")
-    pairs = candidate_pairs(sketches)
+    owner = F.min(F.struct(F.col("doc_id").alias("doc"), "sketch")).alias("owner")
+    owners = stored(sketched.where("n_shingles > 0").groupBy(*same).agg(owner).select(*same, "owner.*"), "set_owners")
+    pairs = candidate_pairs(owners.select("doc", "sketch"), task_node)
 
+    # one partner of each document settles most groups: the first of those that are surely like it, or else the most similar
+    best = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct(F.least("alike", F.lit(SURE)), -F.col("a"))).alias("a")), "best_pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = texts.withColumnRenamed("doc_id", "doc").join(needed, "doc", "left_semi").mapInArrow(_full_sets(shingle_words), "doc long, shingles binary")
-    sets = stored(sets.dropDuplicates(["doc"]), "shingle_sets")
-    # the most similar partner of each document settles most groups
-    best = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", -F.col("a"))).alias("a")), "best_pairs")
+    wanted = texts.withColumnRenamed("doc_id", "doc").join(needed, "doc", "left_semi").groupBy("doc").agg(F.max("text").alias("text"))
+    sets = stored(wanted.mapInArrow(_full_sets(shingle_words), "doc long, shingles binary"), "shingle_sets")
     links = _links(best, sets, percent)
+
     names = stored(connected_components(links), "first_components")
     joined = connected_components(_links_between(pairs, sets, names, percent))
     names = names.join(joined.toDF("component", "whole"), "component", "left").select("node", F.coalesce("whole", "component").alias("component")).union(joined).distinct()

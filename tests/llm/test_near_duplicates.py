@@ -60,3 +60,12 @@ def test_empty_table_and_repeated_ids(documents):
     assert near_duplicates(documents([])).count() == 0
     found = near_duplicates(documents([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f")])).collect()
     assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(4, 4, True), (4, 4, True), (9, 4, False)]
+
+
+def test_nodes_beyond_one_task(documents, prose):
+    rng = random.Random(11)
+    crowd = prose(150)
+    texts = [edited(rng, crowd, rng.randint(0, 4)) for _ in range(150)] + [prose(40) for _ in range(30)]
+    rows = list(enumerate(texts))
+    found = near_duplicates(documents(rows), 4, task_node=50).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(rows, 4)
