@@ -1,12 +1,14 @@
 """Removal of lines that an earlier line says already, exactly or nearly.
 
 A set-similarity join of the lines' words: words are ordered by rarity, and two
-lines can only be similar if they share one of their rarest few (the prefix).
-Length, place of a shared word, and a bitmap of the words rule out most pairs;
-the others are confirmed on full word sets. Lines with equal sets are compared once.
+lines can only be similar if they share two neighbouring words near the start of
+this order (the prefix). Neighbours are shared by far fewer lines than single words,
+which a large corpus uses everywhere. Length and place of the shared words rule out
+further pairs; the others are confirmed on full word sets. Lines with equal sets are
+compared once.
 
 A line goes as soon as one earlier match is found. So it is first compared with
-the earliest line of each of its prefix words, which settles the copies of a
+the earliest line of each of its prefix keys, which settles the copies of a
 frequent line; only lines left over meet the others.
 """
 
@@ -23,6 +25,8 @@ from signalframe.llm.storage import stored, table
 from signalframe.llm.words import Words, mix, slices, split_words, word_hashes
 
 SIMILARITY_PERCENT = 90
+#: Below this, similar lines need not have two neighbouring words in common.
+LEAST_PERCENT = 75
 #: Word frequencies are summed up in so many classes of hashes, whatever the size of the vocabulary.
 #: Words of one class count as equally rare, which costs time and changes no result.
 FREQUENCY_CLASSES = 1 << 21
@@ -75,6 +79,18 @@ def _line_sets(piece: pa.RecordBatch, commonness: np.ndarray):
     return hashes, np.append(first, len(hashes)), place[first] >> 32, place[first] & 0xFFFFFFFF
 
 
+def _prefix_sizes(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many pairs of neighbours to look at, from the rarest words on.
+
+    Each word that only one of two lines has parts one pair of common neighbours
+    at most, and moves the next one back if it is the line's own. The first pair
+    left is thus no further back than twice the words that the line may have alone.
+    Lines too short to be similar to any but their equals have none.
+    """
+    pairs = np.minimum(2 * (100 - percent) * size // 100 + 1, size - 1)
+    return np.where((100 - percent) * size >= percent, pairs, 0)
+
+
 def _describe(commonness: np.ndarray, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,18 +99,18 @@ def _describe(commonness: np.ndarray, percent: int):
                 if not len(line):
                     continue
                 size = np.diff(first)
-                prefix = size - -(-percent * size // 100) + 1
-                at = np.arange(len(hashes)) - np.repeat(first[:-1], size)
+                prefix = _prefix_sizes(size, percent)
+                start = np.flatnonzero(np.arange(len(hashes)) - np.repeat(first[:-1], size) < np.repeat(prefix, size))
+                keys = mix(hashes[start]) + hashes[start + 1]
                 columns = [
                     piece.column("doc_id").take(pa.array(text_of)),
                     pa.array(line, pa.int64()),
                     pa.array(size, pa.int64()),
                     pa.array(np.add.reduceat(hashes, first[:-1]).view(np.int64)),
                     pa.array(np.bitwise_xor.reduceat(mix(hashes), first[:-1]).view(np.int64)),
-                    pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first[:-1]).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array(hashes[at < np.repeat(prefix, size)].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array(keys.view(np.int64))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, [*_LINE, "size", "key", "key2", "bits", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, [*_LINE, "size", "key", "key2", "prefix"])
 
     return run
 
@@ -126,12 +142,10 @@ def _similar(percent: int):
 
 
 def _may_match(percent: int) -> Column:
-    """Whether an earlier entry and a later one pass the filters of length, place
-    and bitmap. Each word that only one line has flips one bit at most."""
+    """Whether an earlier entry and a later one pass the filters of length and place."""
     both = F.col("size") + F.col("first.size")
     common = F.least("at", "first.at") + F.least(F.col("size") - F.col("at"), F.col("first.size") - F.col("first.at"))
-    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("first.bits")))
-    return (F.struct("first.doc_id", "first.line") < F.struct(*_LINE)) & (common * (100 + percent) >= percent * both) & (apart * (100 + percent) <= (100 - percent) * both)
+    return (F.struct("first.doc_id", "first.line") < F.struct(*_LINE)) & (common * (100 + percent) >= percent * both)
 
 
 def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,18 +157,21 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, id_c
     without words stay, as do rows without an id. Returns doc_id, n_lines (those
     with words), n_removed and removed (their numbers, in order), for each id.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be {LEAST_PERCENT} or more")
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     commonness = _commonness(texts)
 
-    schema = "doc_id long, line long, size long, key long, key2 long, bits long, prefix array<long>"
+    schema = "doc_id long, line long, size long, key long, key2 long, prefix array<long>"
     lines = stored(texts.mapInArrow(_describe(commonness, percent), schema), "lines")
     same = ["size", "key", "key2"]
-    owners = lines.groupBy(*same).agg(F.min(F.struct(*_LINE)).alias("owner"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
-    owners = stored(owners.select("owner.*", *same, "bits", "prefix"), "distinct_lines")
-    entry = [*_LINE, "size", "at", "bits"]
-    entries = owners.select(*_LINE, "size", "bits", F.posexplode("prefix").alias("at", "word"))
-    heads = entries.groupBy("word").agg(F.min(F.struct(*entry)).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    shared = stored(entries.join(heads, "word"), "shared_words")
+    owners = lines.groupBy(*same).agg(F.min(F.struct(*_LINE)).alias("owner"), F.first("prefix").alias("prefix"))
+    owners = stored(owners.select("owner.*", *same, "prefix"), "distinct_lines")
+    entry = F.struct(*_LINE, "size", "at")
+    entries = owners.select(*_LINE, F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("at", "word_pair"))
+    heads = entries.groupBy("word_pair").agg(F.min(entry).alias("first"), F.max(entry).alias("last"), F.count("*").alias("uses"))
+    heads = stored(heads.where("uses > 1"), "shared_word_pairs")
+    busy = stored(entries.join(heads.where("uses > 2").select("word_pair", "first"), "word_pair").where(F.struct(*_LINE) != F.struct("first.doc_id", "first.line")), "busy_word_pairs")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Lines that are confirmed to be like an earlier one, among pairs of entries."""
@@ -165,10 +182,9 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, id_c
         both = pairs.join(sets, _LINE).join(sets.toDF("first_doc", "first_line", "others"), ["first_doc", "first_line"])
         return stored(both.select(*_LINE, "words", "others").mapInArrow(_similar(percent), "doc_id long, line long").distinct(), "similar_lines")
 
-    gone = similar(shared)
-    busy = shared.where("uses > 2").drop("first")
-    earlier = busy.select("word", F.struct(*entry).alias("first"))
-    gone = gone.union(similar(busy.join(gone, _LINE, "left_anti").join(earlier, "word")))
+    gone = similar(heads.where("uses = 2").select("last.*", "first").unionByName(busy.drop("word_pair")))
+    earlier = busy.select("word_pair", entry.alias("first"))
+    gone = gone.union(similar(busy.drop("first").join(gone, _LINE, "left_anti").join(earlier, "word_pair")))
 
     judged = owners.join(gone.withColumn("matched", F.lit(True)), _LINE, "left").select(*same, F.struct(*_LINE).alias("owner"), F.coalesce("matched", F.lit(False)).alias("matched"))
     removed = F.when(F.col("matched") | (F.struct(*_LINE) != F.col("owner")), F.col("line"))
