@@ -30,6 +30,9 @@ LEAST_PERCENT = 75
 #: Word frequencies are summed up in so many classes of hashes, whatever the size of the vocabulary.
 #: Words of one class count as equally rare, which costs time and changes no result.
 FREQUENCY_CLASSES = 1 << 21
+#: Rows that a join needs are marked in so many classes of keys, 64 bits each, so that others are not
+#: moved. Marks that keys share let some needless rows through, which the join leaves out.
+MARK_CLASSES = 1 << 20
 
 _LINE = ["doc_id", "line"]
 
@@ -108,20 +111,52 @@ def _describe(commonness: np.ndarray, percent: int):
                     pa.array(size, pa.int64()),
                     pa.array(np.add.reduceat(hashes, first[:-1]).view(np.int64)),
                     pa.array(np.bitwise_xor.reduceat(mix(hashes), first[:-1]).view(np.int64)),
+                    pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first[:-1]).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array(keys.view(np.int64))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, [*_LINE, "size", "key", "key2", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, [*_LINE, "size", "key", "key2", "bits", "prefix"])
 
     return run
 
 
-def _sets_of(commonness: np.ndarray):
+def _marks(keys: DataFrame, key: str, number: str) -> np.ndarray:
+    """Marks for pairs of a key and a number: bits of numbers, by class of key."""
+    place = F.pmod(key, F.lit(MARK_CLASSES)).alias("class")
+    marked = keys.groupBy(place).agg(F.expr(f"bit_or(shiftleft(1L, int({number} & 63)))").alias("bits")).toArrow()
+    marks = np.zeros(MARK_CLASSES, np.uint64)
+    marks[marked.column("class").to_numpy()] = marked.column("bits").to_numpy().view(np.uint64)
+    return marks
+
+
+def _has_mark(bits: np.ndarray, number: np.ndarray) -> np.ndarray:
+    return (bits >> (number & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
+def _marked_entries(marks: np.ndarray):
+    """The prefix keys of lines that are marked, with their places in the line."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            count = batch.column("prefix").value_lengths().to_numpy()
+            keys = batch.column("prefix").flatten().to_numpy()
+            own = np.repeat(np.arange(len(count)), count)
+            at = np.arange(len(keys)) - np.repeat(np.cumsum(count) - count, count)
+            pick = _has_mark(marks[keys % MARK_CLASSES], keys >> 20)
+            rows = batch.select([*_LINE, "size", "bits"]).take(pa.array(own[pick]))
+            yield rows.append_column("at", pa.array(at[pick].astype(np.int32))).append_column("word_pair", pa.array(keys[pick]))
+
+    return run
+
+
+def _sets_of(commonness: np.ndarray, marks: np.ndarray):
+    """Word sets of marked lines. Texts are read where they lie, and only these sets are moved."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = marks[batch.column("doc_id").to_numpy() % MARK_CLASSES]
+            for piece in slices(batch.append_column("marks", pa.array(own)).filter(pa.array(own > 0))):
                 hashes, first, text_of, line = _line_sets(piece, commonness)
-                asked = piece.column("lines").to_pylist()
-                wanted = [i for i, (t, n) in enumerate(zip(text_of.tolist(), line.tolist())) if n in asked[t]]
+                wanted = np.flatnonzero(_has_mark(piece.column("marks").to_numpy()[text_of], line))
                 sets = [np.sort(hashes[first[i] : first[i + 1]]).tobytes() for i in wanted]
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(text_of[wanted])), pa.array(line[wanted], pa.int64()), pa.array(sets, pa.binary())], [*_LINE, "words"])
 
@@ -148,6 +183,12 @@ def _may_match(percent: int) -> Column:
     return (F.struct("first.doc_id", "first.line") < F.struct(*_LINE)) & (common * (100 + percent) >= percent * both)
 
 
+def _few_apart(percent: int) -> Column:
+    """Whether the bitmaps of two lines' words are near enough: each word that only one has flips one bit."""
+    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("first_bits")))
+    return apart * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("first.size"))
+
+
 def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines whose word set has ``percent`` % or more in common with an earlier line's.
 
@@ -162,29 +203,34 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCENT, id_c
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     commonness = _commonness(texts)
 
-    schema = "doc_id long, line long, size long, key long, key2 long, prefix array<long>"
+    schema = "doc_id long, line long, size long, key long, key2 long, bits long, prefix array<long>"
     lines = stored(texts.mapInArrow(_describe(commonness, percent), schema), "lines")
     same = ["size", "key", "key2"]
-    owners = lines.groupBy(*same).agg(F.min(F.struct(*_LINE)).alias("owner"), F.first("prefix").alias("prefix"))
-    owners = stored(owners.select("owner.*", *same, "prefix"), "distinct_lines")
+    owners = lines.groupBy(*same).agg(F.min(F.struct(*_LINE)).alias("owner"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
+    owners = stored(owners.select("owner.*", *same, "bits", "prefix"), "distinct_lines")
     entry = F.struct(*_LINE, "size", "at")
     entries = owners.select(*_LINE, F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("at", "word_pair"))
     heads = entries.groupBy("word_pair").agg(F.min(entry).alias("first"), F.max(entry).alias("last"), F.count("*").alias("uses"))
     heads = stored(heads.where("uses > 1"), "shared_word_pairs")
-    busy = stored(entries.join(heads.where("uses > 2").select("word_pair", "first"), "word_pair").where(F.struct(*_LINE) != F.struct("first.doc_id", "first.line")), "busy_word_pairs")
+    often = heads.where("uses > 2").select("word_pair", "first")
+    marked = owners.select(*_LINE, F.col("size").cast("int").alias("size"), "bits", "prefix").mapInArrow(
+        _marked_entries(_marks(often, "word_pair", "shiftright(word_pair, 20)")), "doc_id long, line long, size int, bits long, at int, word_pair long"
+    )
+    busy = stored(marked.join(often, "word_pair").where(F.struct(*_LINE) != F.struct("first.doc_id", "first.line")), "busy_word_pairs")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Lines that are confirmed to be like an earlier one, among pairs of entries."""
         pairs = stored(pairs.where(_may_match(percent)).select(*_LINE, "first.doc_id", "first.line").toDF(*_LINE, "first_doc", "first_line").distinct(), "line_pairs")
-        needed = pairs.select(*_LINE).union(pairs.select("first_doc", "first_line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-        sets = texts.join(needed, "doc_id").select("doc_id", "text", "lines").mapInArrow(_sets_of(commonness), "doc_id long, line long, words binary")
+        marks = _marks(pairs.select(*_LINE).union(pairs.select("first_doc", "first_line")), "doc_id", "line")
+        sets = texts.mapInArrow(_sets_of(commonness, marks), "doc_id long, line long, words binary")
         sets = stored(sets.dropDuplicates(_LINE), "line_words")
         both = pairs.join(sets, _LINE).join(sets.toDF("first_doc", "first_line", "others"), ["first_doc", "first_line"])
         return stored(both.select(*_LINE, "words", "others").mapInArrow(_similar(percent), "doc_id long, line long").distinct(), "similar_lines")
 
-    gone = similar(heads.where("uses = 2").select("last.*", "first").unionByName(busy.drop("word_pair")))
-    earlier = busy.select("word_pair", entry.alias("first"))
-    gone = gone.union(similar(busy.drop("first").join(gone, _LINE, "left_anti").join(earlier, "word_pair")))
+    gone = similar(heads.where("uses = 2").select("last.*", "first").unionByName(busy.drop("word_pair", "bits")))
+    earlier = busy.select("word_pair", entry.alias("first"), F.col("bits").alias("first_bits"))
+    left = busy.drop("first").join(gone, _LINE, "left_anti")
+    gone = gone.union(similar(left.join(earlier, "word_pair").where(_few_apart(percent))))
 
     judged = owners.join(gone.withColumn("matched", F.lit(True)), _LINE, "left").select(*same, F.struct(*_LINE).alias("owner"), F.coalesce("matched", F.lit(False)).alias("matched"))
     removed = F.when(F.col("matched") | (F.struct(*_LINE) != F.col("owner")), F.col("line"))
