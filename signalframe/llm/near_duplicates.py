@@ -8,6 +8,11 @@ a node down to its last branch, unless the node has more documents than a task
 should hold: then its next level is dealt to all tasks. Pairs that look alike are
 confirmed on the full shingle sets, and links form components.
 
+A document that is done in a node may have a link of its own there, with one that
+the pivot isn't like. So the large nodes are searched a second time, between the
+groups found: all pairs of a node are compared, and only in nodes too large for
+that are documents left out, if they are known to be in the pivot's group.
+
 Documents with equal sets are one node from the start, and a dense group costs a
 pivot and a comparison for each member, not all its pairs.
 """
@@ -33,11 +38,16 @@ VALUES = 64
 #: shares none of them once in 2 * 10**8 times.
 BRANCHES = 12
 SMALL_NODE = 24
+#: The same for the second search, which compares whole blocks of documents.
+SMALL_NODE_BETWEEN = 4096
 #: Documents of a node that one task holds, about 5 MB.
 TASK_NODE = 20_000
 #: Shares of equal values: from the first a pair is confirmed on full sets (three
 #: standard errors below 80 %), from the second a document is done in a node.
 CANDIDATE, DONE = 0.65, 0.75
+#: The share from which a document of the pivot's group is done in the second search.
+#: What it links with is then 65 % like the pivot at least, and so a candidate.
+DONE_BETWEEN = 0.85
 #: From this share on, a pair is almost surely a link.
 SURE = 0.9
 #: Documents of one group that a task compares at once with as many of another.
@@ -98,6 +108,15 @@ def _next_value(node: np.ndarray) -> np.ndarray:
     return (mix(node) % np.uint64(VALUES)).astype(np.int64)
 
 
+def _next_values(node: np.ndarray) -> np.ndarray:
+    """The two values by which a node branches in the second search. They are the
+    same in three of four nodes: a pair of 80 % similarity then has one node in
+    common at every level, on average."""
+    first = _next_value(node)
+    second = (first + 1 + (mix(~node) % np.uint64(VALUES - 1)).astype(np.int64)) % VALUES
+    return np.stack([first, np.where(mix(node) >> np.uint64(62) == 0, second, first)], axis=1)
+
+
 def _child(node: np.ndarray, chosen: np.ndarray, value: np.ndarray) -> np.ndarray:
     return mix(mix(node + chosen.astype(np.uint64)) ^ value.astype(np.uint64))
 
@@ -115,10 +134,13 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _nodes(batch, np.zeros((batch.num_rows, 1), np.uint64), chosen)
 
 
-def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parents = batch.column("node").to_numpy().view(np.uint64)[:, None]
-        yield _nodes(batch, parents, _next_value(parents))
+def _branch(between: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents = batch.column("node").to_numpy().view(np.uint64)
+            yield _nodes(batch, parents[:, None], _next_values(parents) if between else _next_value(parents)[:, None])
+
+    return run
 
 
 def _all_pairs(node: np.ndarray, doc: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -137,7 +159,7 @@ def _alike(x: np.ndarray, y: np.ndarray, like: np.ndarray) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(like[pick])], ["a", "b", "alike"])
 
 
-def _explore(node: np.ndarray, doc: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _explore(node: np.ndarray, doc: np.ndarray, group: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Follow whole nodes down to their last branches, all of a level at once."""
     while len(node):
         order = np.lexsort((mix(node ^ doc.view(np.uint64)), node))
@@ -157,53 +179,104 @@ def _explore(node: np.ndarray, doc: np.ndarray, values: np.ndarray) -> Iterator[
         node = _child(node, chosen, values[np.arange(len(at)), chosen])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(doc: np.ndarray, group: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A similar pair for each two groups that have one in a node."""
+    columns = np.ascontiguousarray(values.T)
+    for start in range(0, len(doc), BLOCK):
+        x, y = slice(start, start + BLOCK), slice(start, None)
+        same = np.zeros((len(doc[x]), len(doc[y])), np.uint8)
+        for own, other in zip(columns[:, x], columns[:, y]):
+            same += own[:, None] == other
+        at, to = np.nonzero((same >= CANDIDATE * VALUES) & (group[x, None] != group[y]))
+        ends = np.sort(np.stack([group[x][at], group[y][to]]), axis=0)
+        _, first = np.unique(ends, axis=1, return_index=True)
+        at, to = at[first], to[first]
+        yield from _alike(doc[x][at], doc[y][to], same[at, to] / VALUES)
+
+
+def _explore_between(node: np.ndarray, doc: np.ndarray, group: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Like :func:`_explore`, for pairs of different groups."""
+    row = np.arange(len(node))
+    while len(row):
+        order = np.lexsort((mix(node ^ doc[row].view(np.uint64)), node))
+        node, row = node[order], row[order]
+        first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        size = np.diff(np.append(first, len(node)))
+        left = [np.zeros(0, np.int64)]
+        for start, count in zip(first, size):
+            own = row[start : start + count]
+            if count <= SMALL_NODE_BETWEEN:
+                yield from _meet(doc[own], group[own], values[own])
+                continue
+            like = (values[own] == values[own[0]]).mean(axis=1)
+            apart = group[own] != group[own[0]]
+            yield from _alike(doc[own[apart]], np.repeat(doc[own[0]], apart.sum()), like[apart])
+            left.append(start + 1 + np.flatnonzero(apart[1:] | (like[1:] < DONE_BETWEEN)))
+        at = np.concatenate(left)
+        node, row = node[at], row[at]
+        chosen = _next_values(node)
+        twice = np.flatnonzero(chosen[:, 0] != chosen[:, 1])
+        chosen = np.concatenate([chosen[:, 0], chosen[twice, 1]])
+        node, row = np.append(node, node[twice]), np.append(row, row[twice])
+        node = _child(node, chosen, values[row, chosen])
+
+
+def _compare(explore):
     """Similar pairs of the nodes in a partition, whose rows are sorted by node."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        node = batch.column("node").to_numpy()
-        cut = int(np.searchsorted(node, node[-1]))
-        if cut or (held and held[-1].column("node")[-1].as_py() != node[0]):
-            yield from _explore(*_columns([*held, batch.slice(0, cut)]))
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield from _explore(*_columns(held))
-
-
-def _columns(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            node = batch.column("node").to_numpy()
+            cut = int(np.searchsorted(node, node[-1]))
+            if cut or (held and held[-1].column("node")[-1].as_py() != node[0]):
+                yield from explore(*_columns([*held, batch.slice(0, cut)]))
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield from explore(*_columns(held))
+
+    return run
+
+
+def _columns(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     rows = pa.Table.from_batches(batches)
-    return rows.column("node").to_numpy().view(np.uint64), rows.column("doc").to_numpy(), _values(rows.column("sketch"))
+    return rows.column("node").to_numpy().view(np.uint64), rows.column("doc").to_numpy(), rows.column("group").to_numpy(), _values(rows.column("sketch"))
 
 
 def _compare_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         like = (_values(batch.column("sketch")) == _values(batch.column("pivot_sketch"))).mean(axis=1)
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "doc", "pivot")), pa.array(like)], ["node", "doc", "pivot", "alike"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "doc", "pivot", "together")), pa.array(like)], ["node", "doc", "pivot", "together", "alike"])
 
 
-def candidate_pairs(sketches: DataFrame, task_node: int = TASK_NODE) -> DataFrame:
-    """Pairs (a, b, alike) of the rows (doc, sketch) that look similar, a < b. A
-    pair that several trees find is repeated."""
+def candidate_pairs(sketches: DataFrame, task_node: int = TASK_NODE, between: bool = False) -> DataFrame:
+    """Pairs (a, b, alike) of the rows (doc, group, sketch) that look similar, a < b.
+    A pair that several trees find is repeated. With ``between``, only pairs of
+    different groups count, one for each two groups in a node, and the nodes that
+    the first search compared in full are left out."""
     parts = shuffle_parts(sketches.sparkSession)
     members = sketches.mapInArrow(_plant, "node long, doc long")
+    explore, done, least = (_explore_between, DONE_BETWEEN, SMALL_NODE) if between else (_explore, DONE, 1)
     found = []
     while True:
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "doc").alias("h"), "doc"))["doc"].alias("pivot")).where("size > 1")
+        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "doc").alias("h"), "doc"))["doc"].alias("pivot")).where(F.col("size") > least)
         shared = stored(members.join(sizes, "node"), "tree_nodes")
-        whole = shared.where(F.col("size") <= task_node).join(sketches, "doc").select("node", "doc", "sketch")
-        found.append(stored(whole.repartition(parts, "node").sortWithinPartitions("node").mapInArrow(_compare, "a long, b long, alike double"), "node_pairs"))
+        whole = shared.where(F.col("size") <= task_node).join(sketches, "doc").select("node", "doc", "group", "sketch")
+        found.append(stored(whole.repartition(parts, "node").sortWithinPartitions("node").mapInArrow(_compare(explore), "a long, b long, alike double"), "node_pairs"))
         large = shared.where(F.col("size") > task_node)
         if large.isEmpty():
             break
-        pivots = large.where("doc = pivot").join(sketches, "doc").select("node", F.col("sketch").alias("pivot_sketch")).dropDuplicates(["node"])
-        both = large.join(sketches, "doc").join(pivots, "node").select("node", "doc", "pivot", "sketch", "pivot_sketch")
-        judged = stored(both.mapInArrow(_compare_pivots, "node long, doc long, pivot long, alike double"), "pivot_pairs")
-        found.append(judged.where((F.col("alike") >= CANDIDATE) & (F.col("doc") != F.col("pivot"))).select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"), "alike"))
-        left = judged.where((F.col("alike") < DONE) & (F.col("doc") != F.col("pivot")))
-        members = stored(left.join(sketches, "doc").select("node", "doc", "sketch").mapInArrow(_branch, "node long, doc long").distinct(), "tree_branches")
+        pivots = large.where("doc = pivot").join(sketches, "doc").select("node", F.col("group").alias("pivot_group"), F.col("sketch").alias("pivot_sketch")).dropDuplicates(["node"])
+        both = large.join(sketches, "doc").join(pivots, "node").select("node", "doc", "pivot", (F.col("group") == F.col("pivot_group")).alias("together"), "sketch", "pivot_sketch")
+        judged = stored(both.mapInArrow(_compare_pivots, "node long, doc long, pivot long, together boolean, alike double").where("doc <> pivot"), "pivot_pairs")
+        counts = ~F.col("together") if between else F.lit(True)
+        found.append(judged.where((F.col("alike") >= CANDIDATE) & counts).select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"), "alike"))
+        left = judged.where((F.col("alike") < done) | ~F.col("together"))
+        members = stored(left.join(sketches, "doc").select("node", "doc", "sketch").mapInArrow(_branch(between), "node long, doc long").distinct(), "tree_branches")
+        least = 1
     return reduce(DataFrame.union, found)
 
 
@@ -281,6 +354,12 @@ def _links_between(pairs: DataFrame, sets: DataFrame, names: DataFrame, percent:
     return stored(groups.applyInArrow(_compare_blocks(percent), "a long, b long"), "links_between")
 
 
+def _joined(names: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups of ``names`` (node, component) after links between them."""
+    joined = connected_components(links)
+    return names.join(joined.toDF("component", "whole"), "component", "left").select("node", F.coalesce("whole", "component").alias("component")).union(joined).distinct()
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text", task_node: int = TASK_NODE) -> DataFrame:
     """Group documents whose shingle sets have ``percent`` % or more in common.
 
@@ -295,18 +374,27 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     same = ["n_shingles", "key", "key2"]
     owner = F.min(F.struct(F.col("doc_id").alias("doc"), "sketch")).alias("owner")
     owners = stored(sketched.where("n_shingles > 0").groupBy(*same).agg(owner).select(*same, "owner.*"), "set_owners")
-    pairs = candidate_pairs(owners.select("doc", "sketch"), task_node)
+    pairs = candidate_pairs(owners.select("doc", F.lit(0).cast("long").alias("group"), "sketch"), task_node)
 
     # one partner of each document settles most groups: the first of those that are surely like it, or else the most similar
     best = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct(F.least("alike", F.lit(SURE)), -F.col("a"))).alias("a")), "best_pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    wanted = texts.withColumnRenamed("doc_id", "doc").join(needed, "doc", "left_semi").groupBy("doc").agg(F.max("text").alias("text"))
-    sets = stored(wanted.mapInArrow(_full_sets(shingle_words), "doc long, shingles binary"), "shingle_sets")
+
+    def sets_of(docs: DataFrame) -> DataFrame:
+        wanted = texts.withColumnRenamed("doc_id", "doc").join(docs, "doc", "left_semi").groupBy("doc").agg(F.max("text").alias("text"))
+        return stored(wanted.mapInArrow(_full_sets(shingle_words), "doc long, shingles binary"), "shingle_sets")
+
+    sets = sets_of(needed)
     links = _links(best, sets, percent)
 
     names = stored(connected_components(links), "first_components")
-    joined = connected_components(_links_between(pairs, sets, names, percent))
-    names = names.join(joined.toDF("component", "whole"), "component", "left").select("node", F.coalesce("whole", "component").alias("component")).union(joined).distinct()
+    names = stored(_joined(names, _links_between(pairs, sets, names, percent)), "first_groups")
+
+    grouped = owners.select("doc", "sketch").join(names.withColumnRenamed("node", "doc"), "doc", "left").select("doc", F.coalesce("component", "doc").alias("group"), "sketch")
+    pairs = candidate_pairs(stored(grouped, "grouped_sketches"), task_node, between=True)
+    if not pairs.isEmpty():
+        more = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().join(sets, "doc", "left_anti")
+        names = _joined(names, _links_between(pairs, sets.union(sets_of(more)), names, percent))
 
     named = owners.join(names.withColumnRenamed("node", "doc"), "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     result = sketched.drop("sketch").join(named, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -69,3 +69,22 @@ def test_nodes_beyond_one_task(documents, prose):
     rows = list(enumerate(texts))
     found = near_duplicates(documents(rows), 4, task_node=50).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(rows, 4)
+
+
+def template_family(prose, pairs):
+    """Texts that share 170 words, which makes them 72 % alike. Each two that
+    follow each other also share half of the rest, and are 83 % alike."""
+    shared = prose(170)
+    for _ in range(pairs):
+        common = prose(15)
+        yield from (f"{shared} {common} {prose(15)}" for _ in range(2))
+
+
+def test_pairs_within_a_template_family(documents, prose):
+    check(documents, list(enumerate(template_family(prose, 150))))
+
+
+def test_template_family_beyond_one_task(documents, prose):
+    rows = list(enumerate(template_family(prose, 60)))
+    found = near_duplicates(documents(rows), 4, task_node=60).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(rows, 4)
