@@ -2,7 +2,8 @@
 
 Tasks match patterns and hash what they find. The hashes are counted over the
 whole corpus by distinct repository and owner: a value that several owners have
-is an example that people copy, one that a single owner has may be live.
+is an example that people copy, one that a single owner has may be live. Copies of
+one text count once, as a text that spreads takes a live credential with it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from signalframe.llm.storage import stored, table
 from signalframe.llm.words import slices
 
-KINDS = ("assign", "access", "hex", "live")
+KINDS = ("assign", "access", "hex", "live", "copied")
 COPIED_OWNERS = 2
 
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -50,8 +51,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [{"start": a, "kind": k, "end": b, "value": blake2b(v.encode(), digest_size=16).digest()} for a, k, b, v in find_candidates(t)] if t else []
                 for t in piece.column("text").to_pylist()
             ]
+            versions = [blake2b(t.encode(), digest_size=16).digest() if own else None for t, own in zip(piece.column("text").to_pylist(), spans)]
             others = [piece.column(c) for c in ("row", "doc_id", "owner", "repository")]
-            yield pa.RecordBatch.from_arrays([*others, pa.array(spans, pa.list_(_SPAN))], ["row", "doc_id", "owner", "repository", "spans"])
+            yield pa.RecordBatch.from_arrays([*others, pa.array(versions, pa.binary()), pa.array(spans, pa.list_(_SPAN))], ["row", "doc_id", "owner", "repository", "version", "spans"])
 
 
 def scan_secrets(documents: DataFrame, owner_col: str, repository_col: str, copied_owners: int = COPIED_OWNERS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,8 +62,10 @@ def scan_secrets(documents: DataFrame, owner_col: str, repository_col: str, copi
     ``spans`` is an array of (start, kind, end, owners, repositories), in order;
     positions count code points, the end is exclusive, and kind is a position in
     ``KINDS``. The first three kinds come from patterns alone. A random-looking
-    run is added as "live" if fewer than ``copied_owners`` owners have it. Null
-    and empty texts have no spans; a null owner or repository counts as one.
+    run outside them is "copied" if ``copied_owners`` owners or more have it, and
+    "live" otherwise. Rows with equal texts count as one, of the first owner and
+    repository among them. Null and empty texts have no spans; a null owner or
+    repository counts as one.
     """
     rows = documents.select(
         F.monotonically_increasing_id().alias("row"),
@@ -71,15 +75,17 @@ def scan_secrets(documents: DataFrame, owner_col: str, repository_col: str, copi
         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
     )
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, owner string, repository string, spans array<struct<start: long, kind: int, end: long, value: binary>>"
+    schema = f"row long, doc_id {kind}, owner string, repository string, version binary, spans array<struct<start: long, kind: int, end: long, value: binary>>"
     scanned = stored(rows.mapInArrow(_scan, schema), "secret_spans")
-    spans = scanned.select("row", "owner", "repository", F.inline("spans"))
-    by_owner = spans.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+    spans = scanned.select("row", "owner", "repository", "version", F.inline("spans"))
+    texts = spans.groupBy("value", "version").agg(F.min(F.struct("owner", "repository")).alias("first")).select("value", "first.*")
+    by_owner = texts.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    copied = (F.col("kind") == KINDS.index("live")) & (F.col("owners") >= copied_owners)
     judged = (
-        spans.drop("repository", "owner")
+        spans.drop("repository", "owner", "version")
         .join(spread, "value")
-        .where((F.col("kind") < KINDS.index("live")) | (F.col("owners") < copied_owners))
+        .withColumn("kind", F.when(copied, KINDS.index("copied")).otherwise(F.col("kind")))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories"))).alias("spans"))
     )

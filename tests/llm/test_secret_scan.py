@@ -31,7 +31,14 @@ def test_base_spans_and_copied_values(documents):
     for i, text in enumerate(texts):
         assert [(s.start, s.kind, s.end) for s in found[i] if s.kind < 3] == base_matches(text or ""), text
     assert [(texts[0][s.start : s.end], KINDS[s.kind], s.owners) for s in found[0]][-1] == (LIVE, "live", 1)
-    assert all(s.kind < 3 for i in range(1, len(texts)) for s in found[i])
+    others = [(i, texts[i][s.start : s.end], KINDS[s.kind], s.owners) for i in range(1, len(texts)) for s in found[i] if s.kind >= 3]
+    assert others == [(1, COPIED, "copied", 2), (2, COPIED, "copied", 2)]
+
+
+def test_copies_of_one_text_keep_its_credential_live(documents):
+    rows = [(i, f"deploy with {LIVE} today", "en", f"source{i}") for i in range(3)]
+    found = scan_secrets(documents(rows), "source", "doc_id").collect()
+    assert [[(KINDS[s.kind], s.owners, s.repositories) for s in r.spans] for r in found] == [[("live", 1, 1)]] * 3
 
 
 def test_odd_tables(documents):
