@@ -53,3 +53,17 @@ def test_odd_rows(spark, documents):
 def test_empty_tables(spark, documents):
     check(spark, documents, [], [(1, "a b")], 3)
     check(spark, documents, [(1, "a b")], [], 3)
+
+
+def test_edited_passages_are_near(spark, documents, prose):
+    item = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu") for b in "bcdfgh"]
+    # made-up edits: a word changed, dropped or inserted once in eight words
+    changed = ["other" if i % 8 == 4 else w for i, w in enumerate(item)]
+    dropped = [w for i, w in enumerate(item) if i % 8 != 4]
+    inserted = [x for i, w in enumerate(item) for x in ([w, "other"] if i % 8 == 4 else [w])]
+    scattered = [x for w in item for x in (w, "and", "then")]
+    texts = [f"{prose(2000)} {' '.join(words)} {prose(30)}" for words in (changed, dropped, inserted, scattered, item)] + [". " + " ".join(changed)]
+    found = find_benchmark_passages(documents(list(enumerate(texts))), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    rows = {r.doc_id: r for r in found}
+    assert [rows[i].n_hit for i in range(6)] == [0, 0, 0, 0, 24, 0]
+    assert [[(s["item"], s.start, s.end) for s in rows[i].near] for i in range(6)] == [[("7", 2000, 2024)], [("7", 2000, 2021)], [("7", 2000, 2027)], [], [("7", 2000, 2024)], [("7", 0, 24)]]
