@@ -64,9 +64,9 @@ def _count_buckets(size: int):
 def rarity(texts: DataFrame, size: int) -> np.ndarray:
     """How frequent the shingles of each bucket are in all texts, in steps of a quarter power of two."""
     counts = texts.select("text").mapInArrow(_count_buckets(size), "bucket long, uses long").groupBy("bucket").agg(F.round(4 * F.log2(F.sum("uses"))).cast("int").alias("step"))
-    rows = counts.toPandas()
+    rows = counts.toArrow()
     steps = np.zeros(BUCKETS, np.uint8)
-    steps[rows["bucket"]] = rows["step"].clip(upper=255)
+    steps[rows.column("bucket").to_numpy()] = np.minimum(rows.column("step").to_numpy(), 255)
     return steps
 
 
