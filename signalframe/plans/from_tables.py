@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.operators import cleaning, drift, evaluation, features, history, quality, split
+from signalframe.operators import cleaning, drift, evaluation, features, history, portfolio, quality, scoring, split
 from signalframe.operators import models
 from signalframe.operators import requests as requests_ops
 from signalframe.plans import jobs
@@ -241,6 +241,11 @@ def signal_performance_by_symbol(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.signal_performance(_outcomes(spark, data_dir), by=["symbol"])
 
 
+def benchmark_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily value of following the logged signals, against all stocks and the index."""
+    return portfolio.benchmark_backtest(_log(spark, data_dir), _bars(spark, data_dir), load_index(spark, data_dir))
+
+
 # --- drift ---
 
 
@@ -292,6 +297,11 @@ def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.scoring_latency(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "responses"))
 
 
+def fill_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests, with missing indicators filled from their symbol's own bars."""
+    return scoring.fill_request_features(validate_requests(spark, data_dir), _bars(spark, data_dir))
+
+
 # --- models, scoring and whole jobs ---
 
 

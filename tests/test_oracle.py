@@ -4,7 +4,7 @@ same tables (the small scale and the table copy with odd rows)."""
 import pytest
 from oracle import compare, duck
 
-from signalframe.operators import drift, evaluation, features, quality, requests, split
+from signalframe.operators import drift, evaluation, features, portfolio, quality, requests, split
 from signalframe.plans import from_tables as q
 
 CASES = {
@@ -36,6 +36,7 @@ CASES = {
     "equity_curve_by_symbol": (q.equity_curve_by_symbol, evaluation.EQUITY_CURVE_BY_SYMBOL_SQL),
     "backtest_by_symbol": (q.backtest_by_symbol, evaluation.BACKTEST_BY_SYMBOL_SQL),
     "signal_performance_daily": (q.signal_performance_daily, evaluation.SIGNAL_PERFORMANCE_DAILY_SQL),
+    "benchmark_backtest": (q.benchmark_backtest, portfolio.BENCHMARK_BACKTEST_SQL),
     "psi": (q.psi, drift.PSI_SQL),
     "drift_report": (q.drift_report, drift.DRIFT_REPORT_SQL),
     "drift_by_month": (q.drift_by_month, drift.DRIFT_BY_MONTH_SQL),
