@@ -4,8 +4,8 @@ candidates under several global orders.
 If two sets are similar enough, they share one of their first few shingles under
 any fixed order of all shingles. Here one order puts rare shingles first, and two
 more are random. Documents become candidates through a shared shingle in the rare
-order, and only if they also share one in both random orders their full sets are
-compared.
+order, and their full sets are compared only if their first shingles under both
+random orders agree well enough, too.
 
 Many edited copies of one text share all their shingles. So each document first
 meets the leader of its rare shingles, and those like it form a family. Members
@@ -36,6 +36,7 @@ FAMILY_PERCENT = 60
 #: Shingles are counted together in so many buckets. More of them tell rare shingles
 #: of a larger corpus apart; results are the same with any number.
 BUCKETS = 1 << 20
+CHUNK = 4096
 #: Documents on each side of a comparison.
 BLOCK = 256
 #: Shingles that a comparison counts at once.
@@ -49,32 +50,42 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def _count_buckets(size: int):
+    """Counts of a task's shingles, in rows of ``CHUNK`` buckets."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for piece in slices(batch):
                 hashes, _ = shingle_sets(piece.column("text"), size)
                 counts += np.bincount(_bucket(hashes), minlength=BUCKETS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "uses"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS // CHUNK)), pa.array(list(counts.reshape(-1, CHUNK)))], ["chunk", "uses"])
 
     return run
 
 
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk, total = None, np.zeros(CHUNK, np.int64)
+    for batch in batches:
+        chunk = batch.column("chunk")[:1]
+        total += batch.column("uses").flatten().to_numpy().reshape(-1, CHUNK).sum(axis=0)
+    yield pa.RecordBatch.from_arrays([chunk, pa.array([total])], ["chunk", "uses"])
+
+
 def rarity(texts: DataFrame, size: int) -> np.ndarray:
     """How frequent the shingles of each bucket are in all texts, in steps of a quarter power of two."""
-    counts = texts.select("text").mapInArrow(_count_buckets(size), "bucket long, uses long").groupBy("bucket").agg(F.round(4 * F.log2(F.sum("uses"))).cast("int").alias("step"))
-    rows = counts.toArrow()
-    steps = np.zeros(BUCKETS, np.uint8)
-    steps[rows.column("bucket").to_numpy()] = np.minimum(rows.column("step").to_numpy(), 255)
-    return steps
+    schema = "chunk long, uses array<long>"
+    rows = texts.select("text").mapInArrow(_count_buckets(size), schema).groupBy("chunk").applyInArrow(_add_counts, schema).toArrow()
+    counts = np.ones(BUCKETS, np.int64)
+    for chunk, uses in zip(rows.column("chunk").to_pylist(), rows.column("uses")):
+        counts[chunk * CHUNK : (chunk + 1) * CHUNK] = np.maximum(uses.values.to_numpy(), 1)
+    return np.minimum(4 * np.log2(counts), 255).astype(np.uint8)
 
 
-def _first(order: np.ndarray, hashes: np.ndarray, owner: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The first ``length`` shingles of each set, which are sorted by ``order``."""
+def _first(order: np.ndarray, owner: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Where the first ``length`` shingles of each set are, by ``order``."""
     ranked = np.lexsort((order, owner))
-    place = np.arange(len(hashes)) - first[owner]
-    return hashes[ranked[place < length[owner]]]
+    place = np.arange(len(order)) - first[owner]
+    return ranked[place < length[owner]]
 
 
 def _prefixes(size: int, percent: int, steps: np.ndarray):
@@ -92,8 +103,10 @@ def _prefixes(size: int, percent: int, steps: np.ndarray):
                 length = np.where(count > 0, count - (percent * count + 99) // 100 + 1, 0)
                 offsets = pa.array(np.append(0, np.cumsum(length)), pa.int32())
                 frequent_last = steps[_bucket(hashes)].astype(np.uint64) << np.uint64(56) | hashes >> np.uint64(8)
-                orders = [_first(order, hashes, owner, first, length) for order in (frequent_last, mix(hashes), mix(~hashes))]
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (orders[0].view(np.int64), *(x.astype(np.uint32).view(np.int32) for x in orders[1:]))]
+                values = [hashes[_first(frequent_last, owner, first, length)].view(np.int64)]
+                for order in (mix(hashes), mix(~hashes)):
+                    values.append((order[_first(order, owner, first, length)] >> np.uint64(33)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values]
                 columns = [piece.column("doc_id"), pa.array(count, pa.int64()), *(pa.array(k.view(np.int64)) for k in keys), *lists]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "key2", "rare", "second", "third"])
 
@@ -163,17 +176,34 @@ def compare_sides(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFra
     ``meetings`` has the columns meeting, side (0 or 1) and doc. Sides are cut into
     blocks by document, and each two blocks are a group of bounded size."""
     sizes = meetings.groupBy("meeting").agg(*(F.ceil(F.count_if(F.col("side") == i) / BLOCK).alias(f"blocks{i}") for i in (0, 1))).where("blocks0 > 0 AND blocks1 > 0")
-    dealt = stored(meetings.join(sizes, "meeting").join(sets, "doc"), "meetings")
+    dealt = stored(meetings.join(sizes, "meeting"), "meetings")
 
     def side(own: int, x: str, y: str) -> DataFrame:
         block = F.pmod(F.xxhash64("doc"), F.col(f"blocks{own}")).alias(x)
         others = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"blocks{1 - own}") - 1)).alias(y)
-        return dealt.where(F.col("side") == own).select(F.col("meeting").alias("meeting"), F.col("doc").alias("doc"), F.col("shingles").alias("shingles"), block, others)
+        return dealt.where(F.col("side") == own).join(sets, "doc").select(F.col("meeting").alias("meeting"), F.col("doc").alias("doc"), F.col("shingles").alias("shingles"), block, others)
 
     groups = [side(*names).groupBy("meeting", "x", "y") for names in ((0, "x", "y"), (1, "y", "x"))]
     return stored(groups[0].cogroup(groups[1]).applyInArrow(_compare(percent), "a long, b long, alike long"), "similar_pairs")
 
 
+def _with_room(pairs: DataFrame, percent: int, x: str, y: str) -> DataFrame:
+    """The pairs whose first shingles under both random orders leave room for a link.
+
+    Up to the end of the shorter list all shingles of both sets are known. Those that
+    only one of them has may not be more than a link allows. Pairs without lists stay."""
+    orders = ("second", "third")
+    for order in orders:
+        lists = [F.col(f"{order}_{side}") for side in (x, y)]
+        pairs = pairs.withColumns({f"{order}_end": F.least(*map(F.array_max, lists)), f"{order}_common": F.size(F.array_intersect(*lists))})
+    least = F.ceil(percent * (F.col(f"n_{x}") + F.col(f"n_{y}")) / (100 + percent))
+    for order in orders:
+        for side in (x, y):
+            known = F.size(F.array_distinct(F.filter(f"{order}_{side}", lambda v: v <= F.col(f"{order}_end"))))
+            pairs = pairs.where(F.coalesce(known - F.col(f"{order}_common") <= F.col(f"n_{side}") - least, F.lit(True)))
+    return pairs
+
+
 def _enough(percent: int, left: Column, sizes: Column) -> Column:
     """Whether ``left`` common shingles could make two sets of these total ``sizes`` similar."""
     return (100 + percent) * left >= percent * sizes
@@ -188,8 +218,7 @@ def _families_apart(places: DataFrame, families: DataFrame, percent: int) -> Dat
     met = p.join(q, "token").where((F.col("family_p") < F.col("family_q")) & apart & could).select("family_p", "family_q").distinct()
     for side in "pq":
         met = met.join(families.select(*(F.col(c).alias(f"{c}_{side}") for c in families.columns)), f"family_{side}")
-    shares = [F.coalesce(F.arrays_overlap(f"{order}_p", f"{order}_q"), F.lit(True)) for order in ("second", "third")]
-    return stored(met.where(shares[0] & shares[1]).select(F.col("family_p").alias("p"), F.col("family_q").alias("q")), "families_apart")
+    return stored(_with_room(met, percent, "p", "q").select(F.col("family_p").alias("p"), F.col("family_q").alias("q")), "families_apart")
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,18 +234,23 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     every = stored(texts.mapInArrow(_prefixes(shingle_words, percent, rarity(texts, shingle_words)), _SETS), "set_prefixes")
     same = ["n_shingles", "key", "key2"]
     owners = stored(every.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc")), "set_owners")
-    distinct = every.withColumnRenamed("doc_id", "doc").join(owners, ["doc", *same], "left_semi").dropDuplicates(["doc", *same])
-
-    tokens = stored(distinct.select("doc", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "token")), "rare_shingles")
-    leaders = tokens.groupBy("token").agg(F.count("*").alias("size"), F.min(F.struct("at", "doc"))["doc"].alias("leader")).where("size > 1")
-    shared = stored(tokens.join(leaders.drop("size"), "token"), "shared_shingles")
-    votes = shared.groupBy("doc", "leader").count()
+    distinct = every.join(owners.select("doc"), F.col("doc_id") == F.col("doc"), "left_semi")
+    tokens = distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "token"))
+    frequent = tokens.groupBy("token").agg(F.count("*").alias("size")).where("size > 1").select("token")
+    shared = stored(tokens.join(frequent, "token"), "shared_shingles")
+    leaders = shared.groupBy("token").agg(F.min(F.struct("at", "doc"))["doc"].alias("leader"))
+    votes = shared.join(leaders, "token").groupBy("doc", "leader").count()
     chosen = stored(votes.groupBy("doc").agg(F.max(F.struct("count", -F.col("leader"), "leader"))["leader"].alias("leader")), "chosen_leaders")
 
-    wanted = texts.withColumnRenamed("doc_id", "doc").join(chosen.select("doc"), "doc", "left_semi").groupBy("doc").agg(F.max("text").alias("text"))
-    sets = stored(wanted.mapInArrow(_full_sets(shingle_words), "doc long, shingles array<long>"), "shingle_sets")
+    prefixes = every.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "second", "third")
+    x, y = (prefixes.toDF(end, *(f"{c}_{end}" for c in prefixes.columns[1:])) for end in ("doc", "leader"))
+    followers = stored(_with_room(chosen.where("doc <> leader").join(x, "doc").join(y, "leader"), percent, "doc", "leader").select("doc", "leader").distinct(), "followers")
+
+    def sets_of(docs: DataFrame) -> DataFrame:
+        wanted = texts.withColumnRenamed("doc_id", "doc").join(docs, "doc", "left_semi")
+        return stored(wanted.mapInArrow(_full_sets(shingle_words), "doc long, shingles array<long>"), "shingle_sets")
 
-    followers = chosen.where("doc <> leader")
+    sets = sets_of(followers.select(F.explode(F.array("doc", "leader")).alias("doc")).distinct())
     both = followers.select(F.col("leader").alias("meeting"), F.lit(0).alias("side"), "doc")
     heads = followers.select(F.col("leader").alias("meeting"), F.lit(1).alias("side"), F.col("leader").alias("doc")).distinct()
     near = compare_sides(both.union(heads), sets, FAMILY_PERCENT)
@@ -231,12 +265,14 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     homes = near.select(F.col("a").alias("doc"), F.col("b").alias("family"))
     placed = stored(chosen.select("doc").join(homes, "doc", "left").join(names, "doc", "left").select("doc", F.coalesce("family", "doc").alias("family"), F.coalesce("component", "doc").alias("component")), "placed_documents")
     alone = F.count("*") == 1
-    families = placed.join(every.select(F.col("doc_id").alias("doc"), "second", "third"), "doc").groupBy("family").agg(*(F.when(alone, F.first(c)).alias(c) for c in ("second", "third")))
-    apart = _families_apart(shared.drop("leader").join(placed, "doc"), families, percent)
+    families = placed.join(prefixes, "doc").groupBy("family").agg(*(F.when(alone, F.first(c)).alias(c) for c in ("n", "second", "third")))
+    apart = _families_apart(shared.join(placed, "doc"), families, percent)
 
     meeting = F.xxhash64("p", "q").alias("meeting")
     ends = apart.select(meeting, F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("p").alias("family")), F.struct(F.lit(1).alias("side"), F.col("q").alias("family")))).alias("end")).select("meeting", "end.*")
-    between = compare_sides(ends.join(placed, "family").select("meeting", "side", "doc"), sets, percent)
+    meetings = stored(ends.join(placed, "family").select("meeting", "side", "doc"), "family_meetings")
+    more = sets_of(meetings.select("doc").distinct().join(sets, "doc", "left_anti"))
+    between = compare_sides(meetings, sets.union(more), percent)
     names = connected_components(links.union(between.select("a", "b")))
 
     named = owners.join(names.withColumnRenamed("node", "doc"), "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
