@@ -20,6 +20,7 @@ from signalframe.operators.features import forward_label
 from signalframe.operators.prefix import ordered_running
 
 PERIODS_PER_YEAR = 252
+ACCURACY_THRESHOLD = 0.60
 
 
 # --- outcomes ---
@@ -269,7 +270,7 @@ def performance_sums(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def performance_metrics(
-    sums: DataFrame, by: Sequence[str] = (), accuracy_threshold: float = 0.60, with_time: bool = False
+    sums: DataFrame, by: Sequence[str] = (), accuracy_threshold: float = ACCURACY_THRESHOLD, with_time: bool = False
 ) -> DataFrame:
     """Accuracy and F1 of class 1 (4 places), an alert when accuracy is below
     the threshold, summed strategy and buy-and-hold returns (plain sums, not
@@ -292,7 +293,7 @@ def performance_metrics(
 
 
 def signal_performance(
-    outcomes: DataFrame, by: Sequence[str] = (), accuracy_threshold: float = 0.60, with_time: bool = False
+    outcomes: DataFrame, by: Sequence[str] = (), accuracy_threshold: float = ACCURACY_THRESHOLD, with_time: bool = False
 ) -> DataFrame:
     """The performance report of each ``by`` group of predictions."""
     return performance_metrics(performance_sums(outcomes, by), by, accuracy_threshold, with_time)

@@ -17,15 +17,15 @@ from signalframe.operators import cleaning, drift, evaluation, features, history
 from signalframe.operators import models
 from signalframe.operators import requests as requests_ops
 from signalframe.plans import jobs
-from signalframe.sources import sinks
+from signalframe.sources import sinks, winners
 from signalframe.streaming import jobs as streams
 from signalframe.schema import FEATURE_COLUMNS
 from signalframe.sources.files import load_bars as _load_bars
 from signalframe.sources.files import load_companies as _load_companies
 from signalframe.sources.files import load_index as _load_index
 from signalframe.sources.files import read_bars, read_table, table_path
-from signalframe.session import data_key, fresh_path, path_exists, work_path
-from signalframe.sources.tables import input_fingerprint, stage_table
+from signalframe.session import data_key, fresh_path, work_path, written
+from signalframe.sources.tables import stage_key, stage_table
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +116,15 @@ def forward_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.drop_incomplete(features.indicator_table(_bars(spark, data_dir)), counts={})
+    """The complete rows of the indicator table; the row counts before and after are logged."""
+    counts: dict = {}
+    kept = written(cleaning.drop_incomplete(features.indicator_table(_bars(spark, data_dir)), counts), "complete_rows")
+    jobs.log_counts(counts, "incomplete-row drop")
+    return kept
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.build_features(_bars(spark, data_dir), counts={})
+    return _features(spark, data_dir)
 
 
 def features_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +143,15 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled feature table, written once per input and read back."""
-    return stage_table(
+    """The labelled feature table, written once per input and read back. Writing it logs
+    the row counts before and after the incomplete-row drop."""
+    counts: dict = {}
+    table = stage_table(
         spark, "features", data_dir, [table_path(data_dir, "bars")],
-        lambda: features.build_features(_bars(spark, data_dir)),
+        lambda: features.build_features(_bars(spark, data_dir), counts=counts),
     )
+    jobs.log_counts(counts, "feature table")
+    return table
 
 
 def _split_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +163,7 @@ def _split_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.split_view(split.time_split(_features(spark, data_dir)))
+    return split.split_view(_split_table(spark, data_dir))
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +318,7 @@ def runs_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _input_key(spark: SparkSession, data_dir: str) -> str:
-    return f"{data_key(data_dir)}-{input_fingerprint(spark, [table_path(data_dir, 'bars')])}"
+    return stage_key(spark, data_dir, [table_path(data_dir, "bars")])
 
 
 def _training_dir(spark: SparkSession, data_dir: str) -> str:
@@ -321,7 +329,8 @@ def _fit_and_predict(spark: SparkSession, data_dir: str, spec) -> DataFrame:
     """Fit one model family on the training rows, save it, reload it and
     predict validation and test rows with the reloaded model."""
     table = _split_table(spark, data_dir)
-    model = jobs.fit_model(table, spec)
+    train = table.where("split = 'train'")
+    model = jobs.fit_model(train, spec, train.count())
     path = models.save(model, fresh_path(spark, "models", _input_key(spark, data_dir), spec.name))
     return models.holdout_predictions(models.load(path), table)
 
@@ -353,13 +362,24 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.runs
 
 
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model family does on five later periods, fitted anew before each."""
+    return jobs.walk_forward_validation(spark, _split_table(spark, data_dir), _training_dir(spark, data_dir))
+
+
+def retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor the logged predictions and train anew if they call for it."""
+    bars = table_path(data_dir, "bars")
+    return jobs.retraining_job(spark, bars, _log(spark, data_dir), work_path(spark, "retraining", _input_key(spark, data_dir)))
+
+
 def _winner_path(spark: SparkSession, data_dir: str) -> str:
     """The winning model of the training job over these bars, training first
     when none has been saved yet."""
-    path = f"{_training_dir(spark, data_dir)}/models/best"
-    if not path_exists(spark, path):
+    folder = f"{_training_dir(spark, data_dir)}/winners"
+    if not winners.current(spark, folder):
         training_job(spark, data_dir)
-    return path
+    return winners.current(spark, folder)
 
 
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,24 @@ def test_batch_scoring_writes_predictions_log_and_quarantine(spark, model_path):
     assert read_prediction_log(spark, log_dir).count() == 6
 
 
+def test_a_failed_run_leaves_nothing_twice_when_repeated(spark, model_path, monkeypatch):
+    out = tempfile.mkdtemp(prefix="signalframe-jobs-")
+    log_dir = os.path.join(out, "log")
+
+    def broken(*args, **kwargs):
+        raise OSError("no space left")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "log_predictions", broken)
+        with pytest.raises(OSError):
+            jobs.batch_scoring_job(spark, _requests(spark), model_path, out, log_dir, run="2024-06-03")
+    for _ in range(2):
+        jobs.batch_scoring_job(spark, _requests(spark), model_path, out, log_dir, run="2024-06-03")
+    jobs.batch_scoring_job(spark, _requests(spark), model_path, out, log_dir, run="2024-06-04")
+    assert read_prediction_log(spark, log_dir).count() == 6
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 2
+
+
 def test_batch_scoring_without_model_writes_nothing(spark):
     out = tempfile.mkdtemp(prefix="signalframe-jobs-")
     with pytest.raises(FileNotFoundError):
