@@ -209,13 +209,18 @@ def _enough(percent: int, left: Column, sizes: Column) -> Column:
     return (100 + percent) * left >= percent * sizes
 
 
-def _families_apart(places: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Pairs (p, q) of families that share first shingles under all orders, and that no links join yet."""
-    by_family = places.groupBy("token", "family").agg(F.max(F.col("n") - F.col("at")).alias("left"), F.min("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+def _families_apart(shared: DataFrame, placed: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (p, q) of families that share first shingles under all orders, and that no
+    links join yet. Only families of one document have lists for the random orders."""
+    by_family = shared.join(placed, "doc").groupBy("token", "family").agg(F.max(F.col("n") - F.col("at")).alias("left"), F.min("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     p, q = (by_family.select("token", *(F.col(c).alias(f"{c}_{side}") for c in by_family.columns[1:])) for side in "pq")
     apart = ~((F.col("low_p") == F.col("high_p")) & (F.col("low_q") == F.col("high_q")) & (F.col("low_p") == F.col("low_q")))
     could = _enough(percent, F.least("left_p", "left_q"), F.col("n_p") + F.col("n_q"))
     met = p.join(q, "token").where((F.col("family_p") < F.col("family_q")) & apart & could).select("family_p", "family_q").distinct()
+    met = stored(met, "families_met")
+    asked = met.select(F.explode(F.array("family_p", "family_q")).alias("family")).distinct()
+    alone = F.count("*") == 1
+    families = placed.join(asked, "family").join(prefixes, "doc").groupBy("family").agg(*(F.when(alone, F.first(c)).alias(c) for c in ("n", "second", "third")))
     for side in "pq":
         met = met.join(families.select(*(F.col(c).alias(f"{c}_{side}") for c in families.columns)), f"family_{side}")
     return stored(_with_room(met, percent, "p", "q").select(F.col("family_p").alias("p"), F.col("family_q").alias("q")), "families_apart")
@@ -238,8 +243,9 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     tokens = distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "token"))
     frequent = tokens.groupBy("token").agg(F.count("*").alias("size")).where("size > 1").select("token")
     shared = stored(tokens.join(frequent, "token"), "shared_shingles")
-    leaders = shared.groupBy("token").agg(F.min(F.struct("at", "doc"))["doc"].alias("leader"))
-    votes = shared.join(leaders, "token").groupBy("doc", "leader").count()
+    leaders = shared.groupBy("token").agg(F.min(F.struct("at", "doc", "n")).alias("first")).select("token", F.col("first.doc").alias("leader"), F.col("first.n").alias("size"))
+    fits = 100 * F.least("n", "size") >= percent * F.greatest("n", "size")
+    votes = shared.join(leaders, "token").where(fits).groupBy("doc", "leader").count()
     chosen = stored(votes.groupBy("doc").agg(F.max(F.struct("count", -F.col("leader"), "leader"))["leader"].alias("leader")), "chosen_leaders")
 
     prefixes = every.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "second", "third")
@@ -263,10 +269,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     names = stored(connected_components(links).toDF("doc", "component"), "family_components")
     homes = near.select(F.col("a").alias("doc"), F.col("b").alias("family"))
-    placed = stored(chosen.select("doc").join(homes, "doc", "left").join(names, "doc", "left").select("doc", F.coalesce("family", "doc").alias("family"), F.coalesce("component", "doc").alias("component")), "placed_documents")
-    alone = F.count("*") == 1
-    families = placed.join(prefixes, "doc").groupBy("family").agg(*(F.when(alone, F.first(c)).alias(c) for c in ("n", "second", "third")))
-    apart = _families_apart(shared.join(placed, "doc"), families, percent)
+    placed = stored(shared.select("doc").distinct().join(homes, "doc", "left").join(names, "doc", "left").select("doc", F.coalesce("family", "doc").alias("family"), F.coalesce("component", "doc").alias("component")), "placed_documents")
+    apart = _families_apart(shared, placed, prefixes, percent)
 
     meeting = F.xxhash64("p", "q").alias("meeting")
     ends = apart.select(meeting, F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("p").alias("family")), F.struct(F.lit(1).alias("side"), F.col("q").alias("family")))).alias("end")).select("meeting", "end.*")
