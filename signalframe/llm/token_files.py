@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.chunk_table import ChunkTable
 from signalframe.llm.pieces import read_model
 from signalframe.llm.storage import shuffle_parts, stored, table
-from signalframe.llm.words import slices
+from signalframe.llm.words import slices, split_words, word_hashes
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
+#: Text in which each distinct word is encoded once.
+SLICE_BYTES = 8 << 20
 
 #: Lengths of the four ids that a control byte stands for.
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
@@ -49,25 +50,43 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ranks.view("<u4").ravel()
 
 
-def _encode(vocabulary: bytes, end_id: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+def word_tokenizer(vocabulary: bytes):
+    """The tokenizer of a vocabulary whose tokens never reach across white space."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(vocabulary.decode())
-        kind = "H" if max(tokenizer.get_vocab_size(), end_id) < 1 << 16 else "I"
+    tokenizer = Tokenizer.from_str(vocabulary.decode())
+    text = " in\tthe  end, it's\nthe end "
+    apart = [i for word in text.split() for i in tokenizer.encode(word, add_special_tokens=False).ids]
+    if tokenizer.encode(text, add_special_tokens=False).ids != apart:
+        raise ValueError("the tokens of this vocabulary hold white space, so words can't be encoded alone")
+    return tokenizer
 
-        def encode(words: list[str]) -> list[bytes]:
-            return [array(kind, e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-        # the vocabulary's tokens never reach across white space
-        words = ChunkTable(r"[^\x20\x09-\x0D]+", encode)
-        end = array(kind, [end_id]).tobytes()
+def _encode(vocabulary: bytes, end_id: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = word_tokenizer(vocabulary)
+        kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id) < 1 << 16 else "<u4")
         for batch in batches:
-            for piece in slices(batch):
-                ids = [words.packed(t or "") + end for t in piece.column("text").to_pylist()]
-                counts = pa.array([len(i) // len(end) for i in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+            for piece in slices(batch, size=SLICE_BYTES):
+                words = split_words(piece.column("text"))
+                _, first, place = np.unique(word_hashes(words), return_index=True, return_inverse=True)
+                data = words.data.tobytes()
+                distinct = [data[a:b].decode() for a, b in zip(words.start[first], words.end[first])]
+                coded = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
+
+                # the ids of each text's words by position, and the end id behind them
+                size = np.fromiter(map(len, coded), np.int64, len(coded))
+                ids = np.fromiter(chain.from_iterable(coded), kind, int(size.sum()))
+                count = size[place]
+                ends = np.cumsum(count)
+                at = np.repeat((np.cumsum(size) - size)[place] - (ends - count), count) + np.arange(int(count.sum()))
+                stop = np.append(0, ends)[words.first[1:]]
+                every = np.insert(ids[at], stop, end_id).tobytes()
+                stop = kind.itemsize * (stop + np.arange(1, len(stop) + 1))
+                begin = np.append(0, stop[:-1])
+                columns = [piece.column("doc_id"), pa.array((stop - begin) // kind.itemsize), pa.array([every[a:b] for a, b in zip(begin, stop)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
 
     return run
 
@@ -128,7 +147,9 @@ def write_token_files(documents: DataFrame, vocabulary_path: str, end_id: int =
     document id come first; rows that share one stay next to each other.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    encoded = stored(texts.mapInArrow(_encode(read_model(vocabulary_path), end_id), "doc_id long, n_tokens long, ids binary"), "token_ids", "zstd")
+    vocabulary = read_model(vocabulary_path)
+    word_tokenizer(vocabulary)
+    encoded = stored(texts.mapInArrow(_encode(vocabulary, end_id), "doc_id long, n_tokens long, ids binary"), "token_ids", "zstd")
     by_rank = ranked_ids(encoded)
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))

@@ -64,3 +64,8 @@ def test_token_files_of_odd_tables(documents):
     assert read_token_files(*write_token_files(documents([]), path)).count() == 0
     rows = read_token_files(*write_token_files(documents([(None, "a"), (4, "b"), (4, "b"), (None, None)]), path)).collect()
     assert sorted(r.start for r in rows) == [0, 1, 3, 5] and sorted(r.n_tokens for r in rows) == [1, 2, 2, 2]
+
+
+def test_token_files_refuse_tokens_with_white_space(documents):
+    with pytest.raises(ValueError, match="white space"):
+        write_token_files(documents([(1, "a b")]), os.path.join(FOLDER, "byte_bpe_50k.json"))
