@@ -232,15 +232,15 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     A set holds the distinct runs of ``shingle_words`` words, A-Z equal to a-z; a
     shorter text is one shingle. Returns doc_id, n_shingles and component_id, the
     smallest id reachable over links, the document's own included. Texts without
-    words link with nothing. Rows without an id are left out; rows that share an id
-    count as linked.
+    words link with nothing. Rows without an id are left out; of rows that share one,
+    each is grouped by its own text.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     every = stored(texts.mapInArrow(_prefixes(shingle_words, percent, rarity(texts, shingle_words)), _SETS), "set_prefixes")
     same = ["n_shingles", "key", "key2"]
-    owners = stored(every.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc")), "set_owners")
-    distinct = every.join(owners.select("doc"), F.col("doc_id") == F.col("doc"), "left_semi")
-    tokens = distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "token"))
+    first = F.min_by(F.struct(F.col("doc_id").alias("doc"), "rare"), "doc_id").alias("first")
+    owners = stored(every.where("n_shingles > 0").groupBy(*same).agg(first).select(*same, "first.*"), "set_owners")
+    tokens = owners.select("doc", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "token"))
     frequent = tokens.groupBy("token").agg(F.count("*").alias("size")).where("size > 1").select("token")
     shared = stored(tokens.join(frequent, "token"), "shared_shingles")
     leaders = shared.groupBy("token").agg(F.min(F.struct("at", "doc", "n")).alias("first")).select("token", F.col("first.doc").alias("leader"), F.col("first.n").alias("size"))
@@ -249,7 +249,9 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     chosen = stored(votes.groupBy("doc").agg(F.max(F.struct("count", -F.col("leader"), "leader"))["leader"].alias("leader")), "chosen_leaders")
 
     prefixes = every.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "second", "third")
-    x, y = (prefixes.toDF(end, *(f"{c}_{end}" for c in prefixes.columns[1:])) for end in ("doc", "leader"))
+    asked = chosen.where("doc <> leader").select(F.explode(F.array("doc", "leader")).alias("doc")).distinct()
+    asked = stored(prefixes.join(asked, "doc", "left_semi"), "asked_prefixes")
+    x, y = (asked.toDF(end, *(f"{c}_{end}" for c in asked.columns[1:])) for end in ("doc", "leader"))
     followers = stored(_with_room(chosen.where("doc <> leader").join(x, "doc").join(y, "leader"), percent, "doc", "leader").select("doc", "leader").distinct(), "followers")
 
     def sets_of(docs: DataFrame) -> DataFrame:
@@ -279,7 +281,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     between = compare_sides(meetings, sets.union(more), percent)
     names = connected_components(links.union(between.select("a", "b")))
 
-    named = owners.join(names.withColumnRenamed("node", "doc"), "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
+    named = owners.drop("rare").join(names.withColumnRenamed("node", "doc"), "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     return every.select("doc_id", *same).join(named, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
