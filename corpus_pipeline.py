@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept, as a table with the
 columns doc_id, text, lang, source and n_chars, and returns them in the same
 form. The last one returns token ids.
+
+Documents are dropped by their ids: rows that share an id go together, and rows
+without one always stay. A null text is empty, and empty texts stay. Without
+documents, every stage returns an empty table.
 """
 
 from __future__ import annotations
