@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.pieces import read_model
 from signalframe.llm.storage import shuffle_parts, stored, table
-from signalframe.llm.words import slices, split_words, word_hashes
+from signalframe.llm.words import Words, slices, split_words, word_hashes
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
-#: Text in which each distinct word is encoded once.
-SLICE_BYTES = 8 << 20
+#: Text whose distinct words are looked up at once.
+SLICE_BYTES = 2 << 20
+#: Ids of known words that a task keeps. It then forgets all words, which changes no id.
+KNOWN_IDS = 4_000_000
 
 #: Lengths of the four ids that a control byte stands for.
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
@@ -63,26 +65,52 @@ def word_tokenizer(vocabulary: bytes):
     return tokenizer
 
 
+class KnownWords:
+    """The ids of all words so far, by their hashes: those of word i are
+    ``ids[start[i] : start[i] + size[i]]``."""
+
+    def __init__(self, tokenizer, kind: np.dtype):
+        self.tokenizer, self.kind = tokenizer, kind
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, self.kind)
+
+    def places(self, words: Words) -> np.ndarray:
+        """Where each word is in the table. Unknown ones are encoded, each once."""
+        if len(self.ids) > KNOWN_IDS:
+            self.forget()
+        hashes, first, place = np.unique(word_hashes(words), return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        data = words.data.tobytes()
+        texts = [data[a:b].decode() for a, b in zip(words.start[first[new]], words.end[first[new]])]
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, coded), np.int64, len(coded))
+        every = np.concatenate([self.hashes, hashes[new]])
+        order = np.argsort(every, kind="stable")
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])[order]
+        self.hashes, self.size = every[order], np.concatenate([self.size, size])[order]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), self.kind, int(size.sum()))])
+        return np.searchsorted(self.hashes, hashes)[place]
+
+
 def _encode(vocabulary: bytes, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(vocabulary)
         kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id) < 1 << 16 else "<u4")
+        known = KnownWords(tokenizer, kind)
         for batch in batches:
             for piece in slices(batch, size=SLICE_BYTES):
                 words = split_words(piece.column("text"))
-                _, first, place = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-                data = words.data.tobytes()
-                distinct = [data[a:b].decode() for a, b in zip(words.start[first], words.end[first])]
-                coded = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
+                place = known.places(words)
 
                 # the ids of each text's words by position, and the end id behind them
-                size = np.fromiter(map(len, coded), np.int64, len(coded))
-                ids = np.fromiter(chain.from_iterable(coded), kind, int(size.sum()))
-                count = size[place]
+                count = known.size[place]
                 ends = np.cumsum(count)
-                at = np.repeat((np.cumsum(size) - size)[place] - (ends - count), count) + np.arange(int(count.sum()))
+                at = np.repeat(known.start[place] - (ends - count), count) + np.arange(int(count.sum()))
                 stop = np.append(0, ends)[words.first[1:]]
-                every = np.insert(ids[at], stop, end_id).tobytes()
+                every = np.insert(known.ids[at], stop, end_id).tobytes()
                 stop = kind.itemsize * (stop + np.arange(1, len(stop) + 1))
                 begin = np.append(0, stop[:-1])
                 columns = [piece.column("doc_id"), pa.array((stop - begin) // kind.itemsize), pa.array([every[a:b] for a, b in zip(begin, stop)], pa.binary())]
