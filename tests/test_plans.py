@@ -1,7 +1,9 @@
 """Plan shape: built-in expressions only, one shuffle for the feature build,
 filters and column pruning reaching the scan."""
 
+from signalframe.operators.features import build_features
 from signalframe.plans import from_tables as q
+from signalframe.sources.files import load_bars, table_path
 
 
 def _plan(df):
@@ -9,7 +11,8 @@ def _plan(df):
 
 
 def test_feature_build_has_one_shuffle_and_no_python(spark, small_dir):
-    plan = _plan(q.build_features(spark, small_dir))
+    bars = load_bars(spark, table_path(small_dir, "bars"), sort=False)
+    plan = _plan(build_features(bars))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "isnotnull(symbol" in plan and "isnotnull(date" in plan
