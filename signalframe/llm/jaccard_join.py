@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.components import connected_components
 from signalframe.llm.near_duplicates import shingle_sets
-from signalframe.llm.storage import stored, table
+from signalframe.llm.storage import sent_if_small, stored, table
 from signalframe.llm.words import mix, slices
 
 SHINGLE_WORDS = 3
@@ -250,12 +250,12 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     prefixes = every.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "second", "third")
     asked = chosen.where("doc <> leader").select(F.explode(F.array("doc", "leader")).alias("doc")).distinct()
-    asked = stored(prefixes.join(asked, "doc", "left_semi"), "asked_prefixes")
+    asked = stored(prefixes.join(sent_if_small(stored(asked, "asked_documents")), "doc", "left_semi"), "asked_prefixes")
     x, y = (asked.toDF(end, *(f"{c}_{end}" for c in asked.columns[1:])) for end in ("doc", "leader"))
     followers = stored(_with_room(chosen.where("doc <> leader").join(x, "doc").join(y, "leader"), percent, "doc", "leader").select("doc", "leader").distinct(), "followers")
 
     def sets_of(docs: DataFrame) -> DataFrame:
-        wanted = texts.withColumnRenamed("doc_id", "doc").join(docs, "doc", "left_semi")
+        wanted = texts.withColumnRenamed("doc_id", "doc").join(sent_if_small(stored(docs, "wanted_documents")), "doc", "left_semi")
         return stored(wanted.mapInArrow(_full_sets(shingle_words), "doc long, shingles array<long>"), "shingle_sets")
 
     sets = sets_of(followers.select(F.explode(F.array("doc", "leader")).alias("doc")).distinct())

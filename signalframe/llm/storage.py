@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.session import fresh_path
 
@@ -23,3 +24,13 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
 def shuffle_parts(spark: SparkSession) -> int:
     """Into how many groups packed rows are dealt: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+#: Rows of a narrow table that are sent to every task; about 30 MB.
+SENT_ROWS = 1_000_000
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """A stored table, marked to be sent to every task if it has few rows, so that a join
+    with it needn't shuffle the other side. A larger one is joined as usual."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
