@@ -2,11 +2,10 @@
 
 from signalframe.functions.columns import (
     finite,
-    full_window,
     half_even,
     rate,
     ratio,
     series_window,
 )
 
-__all__ = ["finite", "full_window", "half_even", "rate", "ratio", "series_window"]
+__all__ = ["finite", "half_even", "rate", "ratio", "series_window"]

@@ -49,16 +49,3 @@ def series_window(
     ordered by their values ascending (nulls first) so the order is total."""
     order = [F.col("date").asc()] + [F.col(c).asc_nulls_first() for c in tie_break]
     return Window.partitionBy(*partition).orderBy(*order)
-
-
-def trailing(w: WindowSpec, n: int) -> WindowSpec:
-    """This row and the n - 1 rows before it."""
-    return w.rowsBetween(1 - n, 0)
-
-
-def full_window(agg, x, w: WindowSpec, n: int) -> Column:
-    """``agg`` over this row and the n - 1 before it, NULL unless all n values
-    are present (a partial or gappy frame yields NULL)."""
-    frame = trailing(w, n)
-    x = _col(x)
-    return F.when(F.count(x).over(frame) == n, agg(x).over(frame))
