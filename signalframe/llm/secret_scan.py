@@ -104,9 +104,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(test):
         return F.size(F.filter("spans", test)).cast("long")
 
+    def of_kind(kind: int):
+        return lambda span: span["kind"] == kind
+
     return found.select(
         "doc_id",
-        *[count(lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(4)],
+        *[count(of_kind(k)).alias(f"n_{KINDS[k]}") for k in range(4)],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(lambda s: s["owners"] >= COPIED_OWNERS).alias("n_copied"),

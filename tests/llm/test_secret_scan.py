@@ -1,6 +1,6 @@
 import re
 
-from signalframe.llm.secret_scan import KINDS, scan_secrets
+from signalframe.llm.secret_scan import KINDS, document_secrets, scan_secrets
 
 # all credentials here are made up for the test
 LIVE = "Zx9" + "qT7wLm2Kd8Rf4Vb6Nc1P" + "Yh3"
@@ -45,3 +45,15 @@ def test_odd_tables(documents):
     assert scan_secrets(documents([]), "source", "doc_id").count() == 0
     twice = scan_secrets(documents([(None, f"k {LIVE}", None, None), (None, f"k {LIVE}", None, None), (1, None, None, None)]), "source", "doc_id").collect()
     assert sorted(len(r.spans) for r in twice) == [0, 1, 1]
+
+
+def test_counts_of_each_kind(spark, documents, tmp_path):
+    rows = [
+        (1, f"{'0123456789abcdef'} then {'fedcba9876543210'}"),
+        (2, f"token=abcdefghijkl AKIA{'C' * 16} password: mnopqrstuvwx"),
+        (3, f"{LIVE} first, {'00112233445566778899'} last"),
+        (4, None),
+    ]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_secrets(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_assign, r.n_access, r.n_hex, r.n_live) for r in found} == {1: (0, 0, 2, 0), 2: (2, 1, 0, 0), 3: (0, 0, 1, 1), 4: (0, 0, 0, 0)}
