@@ -72,3 +72,10 @@ def test_scoring_without_saved_model_fails(spark):
 
     with pytest.raises(FileNotFoundError):
         jobs.require_model(spark, os.path.join(tempfile.mkdtemp(prefix="signalframe-model-"), "missing"))
+
+
+def test_training_rows_fill_a_cluster_without_a_partition_for_every_few(spark):
+    assert [models.partition_count(n) for n in (0, 1, 10_000, 120_000, 13_000_000)] == [1, 1, 1, 12, 24]
+    rows = spark.range(1, 60_001).withColumnRenamed("id", "row_index")
+    sizes = [len(part) for part in models.in_fixed_layout(rows, 60_000).rdd.glom().collect()]
+    assert len(sizes) == 6 and max(sizes) - min(sizes) <= 1
