@@ -30,6 +30,13 @@ SLICE_BYTES = 2 << 20
 #: Ids of known words that a task keeps. It then forgets all words, which changes no id.
 KNOWN_IDS = 4_000_000
 
+#: Stands between words that are encoded in one call, which is faster than a call for each.
+MARK = "\x01"
+WORDS_PER_CALL = 256
+
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+
 #: Lengths of the four ids that a control byte stands for.
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 
@@ -65,6 +72,43 @@ def word_tokenizer(vocabulary: bytes):
     return tokenizer
 
 
+def token_starts(tokenizer) -> np.ndarray:
+    """The ASCII marks that always begin a token behind a letter A-Z or a-z, as flags by byte.
+    An apostrophe is none of them, as it may belong to the letters around it."""
+    starts = np.zeros(256, bool)
+    special = "\n".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    for mark in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~":
+        behind = any(a.isalpha() and b == mark for a, b in zip(special, special[1:]))
+        if tokenizer.pre_tokenizer and not behind:
+            starts[ord(mark)] = all(any(begin == 2 for _, (begin, _) in tokenizer.pre_tokenizer.pre_tokenize_str(f"ab{mark}{after}")) for after in ("", "c", "1", mark))
+    return starts
+
+
+def cut_words(words: Words, starts: np.ndarray) -> Words:
+    """Cut words where a token starts anyway: "end" and "end." then share what is known of "end"."""
+    at = 1 + np.flatnonzero(_LETTER[words.data[:-1]] & starts[words.data[1:]])
+    begins = np.zeros(len(words.data), bool)
+    begins[words.start] = True
+    at = at[~begins[at]]
+    start, end = (np.sort(np.append(edge, at), kind="stable") for edge in (words.start, words.end))
+    return Words(words.data, words.offsets, start, end, np.searchsorted(start, words.offsets))
+
+
+def encode_words(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each word has."""
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    if len(mark) == 1:
+        calls = [f" {MARK} ".join([*texts[i : i + WORDS_PER_CALL], ""]) for i in range(0, len(texts), WORDS_PER_CALL)]
+        ids = np.concatenate([np.zeros(0, np.int64), *(np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(calls, add_special_tokens=False))])
+        stop = np.flatnonzero(ids == mark[0])
+        if len(stop) == len(texts):
+            return np.delete(ids, stop), np.diff(stop, prepend=-1) - 1
+    # a word holds the mark itself
+    coded = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    size = np.fromiter(map(len, coded), np.int64, len(coded))
+    return np.fromiter(chain.from_iterable(coded), np.int64, int(size.sum())), size
+
+
 class KnownWords:
     """The ids of all words so far, by their hashes: those of word i are
     ``ids[start[i] : start[i] + size[i]]``."""
@@ -85,13 +129,12 @@ class KnownWords:
         new = ~np.isin(hashes, self.hashes, assume_unique=True)
         data = words.data.tobytes()
         texts = [data[a:b].decode() for a, b in zip(words.start[first[new]], words.end[first[new]])]
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.fromiter(map(len, coded), np.int64, len(coded))
+        ids, size = encode_words(self.tokenizer, texts)
         every = np.concatenate([self.hashes, hashes[new]])
         order = np.argsort(every, kind="stable")
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])[order]
         self.hashes, self.size = every[order], np.concatenate([self.size, size])[order]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), self.kind, int(size.sum()))])
+        self.ids = np.concatenate([self.ids, ids.astype(self.kind)])
         return np.searchsorted(self.hashes, hashes)[place]
 
 
@@ -99,10 +142,10 @@ def _encode(vocabulary: bytes, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(vocabulary)
         kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id) < 1 << 16 else "<u4")
-        known = KnownWords(tokenizer, kind)
+        known, starts = KnownWords(tokenizer, kind), token_starts(tokenizer)
         for batch in batches:
             for piece in slices(batch, size=SLICE_BYTES):
-                words = split_words(piece.column("text"))
+                words = cut_words(split_words(piece.column("text")), starts)
                 place = known.places(words)
 
                 # the ids of each text's words by position, and the end id behind them

@@ -3,12 +3,14 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from signalframe.llm.pieces import MODEL_FILE, encode_pieces
-from signalframe.llm.token_files import VOCABULARY_FILE, pack, read_token_files, unpack, write_token_files
+from signalframe.llm.token_files import VOCABULARY_FILE, KnownWords, cut_words, encode_words, pack, read_token_files, token_starts, unpack, write_token_files
+from signalframe.llm.words import split_words
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -69,3 +71,31 @@ def test_token_files_of_odd_tables(documents):
 def test_token_files_refuse_tokens_with_white_space(documents):
     with pytest.raises(ValueError, match="white space"):
         write_token_files(documents([(1, "a b")]), os.path.join(FOLDER, "byte_bpe_50k.json"))
+
+
+def test_words_with_and_without_punctuation_are_encoded_once():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, VOCABULARY_FILE))
+    known = KnownWords(tokenizer, np.dtype("<u2"))
+    known.places(cut_words(split_words(pa.array(["end end. end, (end) the-end", "end", None, "."])), token_starts(tokenizer)))
+    assert len(known.hashes) == len(["end", ".", ",", "(end", ")", "the", "-end"])
+
+
+@pytest.mark.parametrize("words", [[], ["a"], ["it's", "<|endoftext|>", "e\u0301", "\u0301x", "12"] * 200, ["a\x01b", "\x01", "c"]])
+def test_words_encoded_together_have_their_own_ids(words):
+    """Made-up words; the last ones hold the mark that stands between words."""
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, VOCABULARY_FILE))
+    ids, size = encode_words(tokenizer, words)
+    own = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert ids.tolist() == sum(own, []) and size.tolist() == [len(i) for i in own]
+
+
+def test_cut_words_keep_the_ids_of_the_text():
+    """Made-up texts of letters, marks, special tokens and combining characters in any order."""
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, VOCABULARY_FILE))
+    rng, parts = np.random.default_rng(3), [*"aZé1'.,|<>=-_$ \u0301\u0338»", "'s", "<|endoftext|>", "'ll", "<|", "|>"]
+    texts = ["".join(rng.choice(parts, 30)) for _ in range(3000)]
+    words = cut_words(split_words(pa.array(texts)), token_starts(tokenizer))
+    data = words.data.tobytes()
+    for text, a, b in zip(texts, words.first, words.first[1:]):
+        own = [data[i:j].decode() for i, j in zip(words.start[a:b], words.end[a:b])]
+        assert encode_words(tokenizer, own)[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
