@@ -181,7 +181,7 @@ def compare_sides(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFra
     def side(own: int, x: str, y: str) -> DataFrame:
         block = F.pmod(F.xxhash64("doc"), F.col(f"blocks{own}")).alias(x)
         others = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"blocks{1 - own}") - 1)).alias(y)
-        return dealt.where(F.col("side") == own).join(sets, "doc").select(F.col("meeting").alias("meeting"), F.col("doc").alias("doc"), F.col("shingles").alias("shingles"), block, others)
+        return sets.join(sent_if_small(dealt.where(F.col("side") == own)), "doc").select(F.col("meeting").alias("meeting"), F.col("doc").alias("doc"), F.col("shingles").alias("shingles"), block, others)
 
     groups = [side(*names).groupBy("meeting", "x", "y") for names in ((0, "x", "y"), (1, "y", "x"))]
     return stored(groups[0].cogroup(groups[1]).applyInArrow(_compare(percent), "a long, b long, alike long"), "similar_pairs")
@@ -212,7 +212,7 @@ def _enough(percent: int, left: Column, sizes: Column) -> Column:
 def _families_apart(shared: DataFrame, placed: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """Pairs (p, q) of families that share first shingles under all orders, and that no
     links join yet. Only families of one document have lists for the random orders."""
-    by_family = shared.join(placed, "doc").groupBy("token", "family").agg(F.max(F.col("n") - F.col("at")).alias("left"), F.min("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    by_family = shared.join(sent_if_small(placed), "doc").groupBy("token", "family").agg(F.max(F.col("n") - F.col("at")).alias("left"), F.min("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     p, q = (by_family.select("token", *(F.col(c).alias(f"{c}_{side}") for c in by_family.columns[1:])) for side in "pq")
     apart = ~((F.col("low_p") == F.col("high_p")) & (F.col("low_q") == F.col("high_q")) & (F.col("low_p") == F.col("low_q")))
     could = _enough(percent, F.least("left_p", "left_q"), F.col("n_p") + F.col("n_q"))
@@ -220,12 +220,26 @@ def _families_apart(shared: DataFrame, placed: DataFrame, prefixes: DataFrame, p
     met = stored(met, "families_met")
     asked = met.select(F.explode(F.array("family_p", "family_q")).alias("family")).distinct()
     alone = F.count("*") == 1
-    families = placed.join(asked, "family").join(prefixes, "doc").groupBy("family").agg(*(F.when(alone, F.first(c)).alias(c) for c in ("n", "second", "third")))
+    single = stored(placed.join(asked, "family").groupBy("family").agg(F.min("doc").alias("doc"), alone.alias("alone")).where("alone").select("family", "doc"), "single_documents")
+    families = prefixes.join(sent_if_small(single), "doc").groupBy("family").agg(*(F.when(alone, F.first(c)).alias(c) for c in ("n", "second", "third")))
     for side in "pq":
-        met = met.join(families.select(*(F.col(c).alias(f"{c}_{side}") for c in families.columns)), f"family_{side}")
+        met = met.join(families.select(*(F.col(c).alias(f"{c}_{side}") for c in families.columns)), f"family_{side}", "left")
     return stored(_with_room(met, percent, "p", "q").select(F.col("family_p").alias("p"), F.col("family_q").alias("q")), "families_apart")
 
 
+def family_meetings(apart: DataFrame, placed: DataFrame) -> DataFrame:
+    """Meetings in which all documents of the families p and q of each pair are compared.
+
+    The larger family of a pair is the host. It meets all its guests at once, so that its
+    documents are listed once, however many families it is paired with."""
+    sizes = placed.groupBy("family").agg(F.count("*").alias("size"))
+    p, q = (sizes.select(F.col("family").alias(side), F.struct("size", "family").alias(f"{side}_end")) for side in "pq")
+    paired = apart.join(p, "p").join(q, "q").select(F.greatest("p_end", "q_end")["family"].alias("host"), F.least("p_end", "q_end")["family"].alias("guest"))
+    sides = F.array(F.struct(F.lit(0).alias("side"), F.col("host").alias("family")), F.struct(F.lit(1).alias("side"), F.col("guest").alias("family")))
+    ends = paired.select(F.col("host").alias("meeting"), F.explode(sides).alias("end")).select("meeting", "end.*").distinct()
+    return stored(ends.join(placed, "family").select("meeting", "side", "doc"), "family_meetings")
+
+
 def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Join documents whose shingle sets have ``percent`` % or more in common.
 
@@ -274,9 +288,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     placed = stored(shared.select("doc").distinct().join(homes, "doc", "left").join(names, "doc", "left").select("doc", F.coalesce("family", "doc").alias("family"), F.coalesce("component", "doc").alias("component")), "placed_documents")
     apart = _families_apart(shared, placed, prefixes, percent)
 
-    meeting = F.xxhash64("p", "q").alias("meeting")
-    ends = apart.select(meeting, F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("p").alias("family")), F.struct(F.lit(1).alias("side"), F.col("q").alias("family")))).alias("end")).select("meeting", "end.*")
-    meetings = stored(ends.join(placed, "family").select("meeting", "side", "doc"), "family_meetings")
+    meetings = family_meetings(apart, placed)
     more = sets_of(meetings.select("doc").distinct().join(sets, "doc", "left_anti"))
     between = compare_sides(meetings, sets.union(more), percent)
     names = connected_components(links.union(between.select("a", "b")))

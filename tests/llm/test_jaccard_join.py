@@ -81,3 +81,13 @@ def test_odd_rows(documents, prose):
     assert similar_documents(documents([])).count() == 0
     found = similar_documents(documents([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (4, "x y z"), (9, "a b c d e f")])).collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(4, 4), (4, 4), (4, 4), (9, 4)]
+
+
+def test_a_large_family_is_listed_once_for_all_that_it_meets(spark):
+    placed = spark.createDataFrame([(i, 1, 1) for i in range(1, 51)] + [(i, i, i) for i in range(100, 120)], "doc long, family long, component long")
+    apart = spark.createDataFrame([(1, i) for i in range(100, 119)] + [(118, 119)], "p long, q long")
+    rows = jaccard_join.family_meetings(apart, placed).collect()
+    assert len(rows) == 50 + 19 + 2
+    sides = {side: {(r.meeting, r.doc) for r in rows if r.side == side} for side in (0, 1)}
+    met = {frozenset((a, b)) for host, a in sides[0] for other, b in sides[1] if host == other}
+    assert met == {frozenset((a, b)) for a in range(1, 51) for b in range(100, 119)} | {frozenset((118, 119))}
