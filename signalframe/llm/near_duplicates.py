@@ -13,6 +13,11 @@ the pivot isn't like. So the large nodes are searched a second time, between the
 groups found: all pairs of a node are compared, and only in nodes too large for
 that are documents left out, if they are known to be in the pivot's group.
 
+Each sketch also has a parity bit for every part of the range of hashes. Two sets
+differ in at least as many shingles as their bits do, so most pairs that look alike
+but have no link are dropped where they meet. A large family of such documents thus
+doesn't return all its pairs.
+
 Documents with equal sets are one node from the start, and a dense group costs a
 pivot and a comparison for each member, not all its pairs.
 """
@@ -34,6 +39,8 @@ from signalframe.llm.words import LOWER_CASE, mix, slices, split_words, window_h
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 VALUES = 64
+#: 64-bit words of parity bits, 16 * 64 in all.
+PARITY_WORDS = 16
 #: Values by which the trees deal documents first. A pair of 80 % similarity
 #: shares none of them once in 2 * 10**8 times.
 BRANCHES = 12
@@ -52,6 +59,8 @@ DONE_BETWEEN = 0.85
 SURE = 0.9
 #: Documents of one group that a task compares at once with as many of another.
 BLOCK = 256
+#: Pairs whose parity bits are compared at once, about 8 MB.
+PAIRS = 1 << 16
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -78,29 +87,56 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(text_of, np.arange(len(count) + 1))
 
 
+_SKETCH = np.dtype([("values", "<u4", VALUES), ("parity", "<u8", PARITY_WORDS), ("size", "<i8")])
+
+
+def _parity(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its hashes falls into each of the equal
+    parts of their range."""
+    bits = np.zeros((len(first) - 1) * PARITY_WORDS, np.uint64)
+    place = np.repeat(np.arange(len(first) - 1), np.diff(first)) * PARITY_WORDS + (hashes >> np.uint64(60)).astype(np.int64)
+    np.bitwise_xor.at(bits, place, np.uint64(1) << (hashes >> np.uint64(54) & np.uint64(63)))
+    return bits.reshape(-1, PARITY_WORDS)
+
+
 def _sketch(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
                 hashes, first = shingle_sets(piece.column("text"), size)
                 full = np.flatnonzero(np.diff(first))
-                values = np.zeros((len(first) - 1, VALUES), "<u4")
+                sketches = np.zeros(len(first) - 1, _SKETCH)
+                sketches["parity"], sketches["size"] = _parity(hashes, first), np.diff(first)
                 keys = np.zeros((len(first) - 1, 2), np.uint64)
                 if len(full):
                     at = first[full]
                     for i, factor in enumerate(_FACTORS):
-                        values[full, i] = np.minimum.reduceat((hashes * factor) >> np.uint64(32), at)
+                        sketches["values"][full, i] = np.minimum.reduceat((hashes * factor) >> np.uint64(32), at)
                     keys[full, 0] = np.add.reduceat(hashes, at)
                     keys[full, 1] = np.bitwise_xor.reduceat(mix(hashes), at)
                 columns = [piece.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64))]
-                columns.append(pa.array([v.tobytes() for v in values], pa.binary()))
+                columns.append(pa.array([v.tobytes() for v in sketches], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "key2", "sketch"])
 
     return run
 
 
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), _SKETCH)
+
+
 def _values(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, VALUES)
+    return _sketches(column)["values"]
+
+
+def _may_link(x: np.ndarray, y: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets can have ``percent`` % in common. Only pairs that surely haven't are ruled out."""
+    may = np.zeros(len(x), bool)
+    for start in range(0, len(x), PAIRS):
+        a, b = (side[start : start + PAIRS] for side in (x, y))
+        apart = np.bitwise_count(sketches["parity"][a] ^ sketches["parity"][b]).sum(axis=1, dtype=np.int64)
+        may[start : start + PAIRS] = (100 + percent) * apart <= (100 - percent) * (sketches["size"][a] + sketches["size"][b])
+    return may
 
 
 def _next_value(node: np.ndarray) -> np.ndarray:
@@ -143,13 +179,17 @@ def _branch(between: bool):
     return run
 
 
-def _all_pairs(node: np.ndarray, doc: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """All pairs within small nodes, whose documents follow each other."""
+def _all_pairs(node: np.ndarray, doc: np.ndarray, row: np.ndarray, sketches: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The similar pairs within small nodes, whose documents follow each other."""
+    values = sketches["values"]
     for step in range(1, SMALL_NODE):
         at = np.flatnonzero(node[step:] == node[:-step])
         if not len(at):
             break
-        yield from _alike(doc[at], doc[at + step], (values[at] == values[at + step]).mean(axis=1))
+        like = (values[row[at]] == values[row[at + step]]).mean(axis=1)
+        at, like = at[like >= CANDIDATE], like[like >= CANDIDATE]
+        may = _may_link(row[at], row[at + step], sketches, percent)
+        yield from _alike(doc[row[at[may]]], doc[row[at[may] + step]], like[may])
 
 
 def _alike(x: np.ndarray, y: np.ndarray, like: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -159,44 +199,48 @@ def _alike(x: np.ndarray, y: np.ndarray, like: np.ndarray) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(like[pick])], ["a", "b", "alike"])
 
 
-def _explore(node: np.ndarray, doc: np.ndarray, group: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _explore(node: np.ndarray, doc: np.ndarray, group: np.ndarray, sketches: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     """Follow whole nodes down to their last branches, all of a level at once."""
+    row, values = np.arange(len(node)), sketches["values"]
     while len(node):
-        order = np.lexsort((mix(node ^ doc.view(np.uint64)), node))
-        node, doc, values = node[order], doc[order], values[order]
+        order = np.lexsort((mix(node ^ doc[row].view(np.uint64)), node))
+        node, row = node[order], row[order]
         first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
         size = np.diff(np.append(first, len(node)))
         small = np.repeat(size <= SMALL_NODE, size)
-        yield from _all_pairs(node[small], doc[small], values[small])
+        yield from _all_pairs(node[small], doc, row[small], sketches, percent)
 
         pivot = np.repeat(first, size)[~small]
         at = np.flatnonzero(~small)
-        like = (values[at] == values[pivot]).mean(axis=1)
-        yield from _alike(doc[at], doc[pivot], like)
+        like = (values[row[at]] == values[row[pivot]]).mean(axis=1)
+        yield from _alike(doc[row[at]], doc[row[pivot]], like)
         at = at[(like < DONE) & (at != pivot)]
-        node, doc, values = node[at], doc[at], values[at]
+        node, row = node[at], row[at]
         chosen = _next_value(node)
-        node = _child(node, chosen, values[np.arange(len(at)), chosen])
+        node = _child(node, chosen, values[row, chosen])
 
 
-def _meet(doc: np.ndarray, group: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _meet(doc: np.ndarray, group: np.ndarray, sketches: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     """A similar pair for each two groups that have one in a node."""
-    columns = np.ascontiguousarray(values.T)
+    columns = np.ascontiguousarray(sketches["values"].T)
     for start in range(0, len(doc), BLOCK):
         x, y = slice(start, start + BLOCK), slice(start, None)
         same = np.zeros((len(doc[x]), len(doc[y])), np.uint8)
         for own, other in zip(columns[:, x], columns[:, y]):
             same += own[:, None] == other
         at, to = np.nonzero((same >= CANDIDATE * VALUES) & (group[x, None] != group[y]))
+        may = _may_link(at + start, to + start, sketches, percent)
+        at, to = at[may], to[may]
         ends = np.sort(np.stack([group[x][at], group[y][to]]), axis=0)
         _, first = np.unique(ends, axis=1, return_index=True)
         at, to = at[first], to[first]
         yield from _alike(doc[x][at], doc[y][to], same[at, to] / VALUES)
 
 
-def _explore_between(node: np.ndarray, doc: np.ndarray, group: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Like :func:`_explore`, for pairs of different groups."""
-    row = np.arange(len(node))
+def _explore_between(node: np.ndarray, doc: np.ndarray, group: np.ndarray, sketches: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`_explore`, for pairs of different groups. All that look like a pivot are
+    returned, as they stand for documents that are done."""
+    row, values = np.arange(len(node)), sketches["values"]
     while len(row):
         order = np.lexsort((mix(node ^ doc[row].view(np.uint64)), node))
         node, row = node[order], row[order]
@@ -206,7 +250,7 @@ def _explore_between(node: np.ndarray, doc: np.ndarray, group: np.ndarray, value
         for start, count in zip(first, size):
             own = row[start : start + count]
             if count <= SMALL_NODE_BETWEEN:
-                yield from _meet(doc[own], group[own], values[own])
+                yield from _meet(doc[own], group[own], sketches[own], percent)
                 continue
             like = (values[own] == values[own[0]]).mean(axis=1)
             apart = group[own] != group[own[0]]
@@ -221,7 +265,7 @@ def _explore_between(node: np.ndarray, doc: np.ndarray, group: np.ndarray, value
         node = _child(node, chosen, values[row, chosen])
 
 
-def _compare(explore):
+def _compare(explore, percent: int):
     """Similar pairs of the nodes in a partition, whose rows are sorted by node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,18 +276,18 @@ def _compare(explore):
             node = batch.column("node").to_numpy()
             cut = int(np.searchsorted(node, node[-1]))
             if cut or (held and held[-1].column("node")[-1].as_py() != node[0]):
-                yield from explore(*_columns([*held, batch.slice(0, cut)]))
+                yield from explore(*_columns([*held, batch.slice(0, cut)]), percent)
                 held = []
             held.append(batch.slice(cut))
         if held:
-            yield from explore(*_columns(held))
+            yield from explore(*_columns(held), percent)
 
     return run
 
 
 def _columns(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     rows = pa.Table.from_batches(batches)
-    return rows.column("node").to_numpy().view(np.uint64), rows.column("doc").to_numpy(), rows.column("group").to_numpy(), _values(rows.column("sketch"))
+    return rows.column("node").to_numpy().view(np.uint64), rows.column("doc").to_numpy(), rows.column("group").to_numpy(), _sketches(rows.column("sketch"))
 
 
 def _compare_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +296,7 @@ def _compare_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "doc", "pivot", "together")), pa.array(like)], ["node", "doc", "pivot", "together", "alike"])
 
 
-def candidate_pairs(sketches: DataFrame, task_node: int = TASK_NODE, between: bool = False) -> DataFrame:
+def candidate_pairs(sketches: DataFrame, task_node: int = TASK_NODE, between: bool = False, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Pairs (a, b, alike) of the rows (doc, group, sketch) that look similar, a < b.
     A pair that several trees find is repeated. With ``between``, only pairs of
     different groups count, one for each two groups in a node, and the nodes that
@@ -265,7 +309,7 @@ def candidate_pairs(sketches: DataFrame, task_node: int = TASK_NODE, between: bo
         sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "doc").alias("h"), "doc"))["doc"].alias("pivot")).where(F.col("size") > least)
         shared = stored(members.join(sizes, "node"), "tree_nodes")
         whole = shared.where(F.col("size") <= task_node).join(sketches, "doc").select("node", "doc", "group", "sketch")
-        found.append(stored(whole.repartition(parts, "node").sortWithinPartitions("node").mapInArrow(_compare(explore), "a long, b long, alike double"), "node_pairs"))
+        found.append(stored(whole.repartition(parts, "node").sortWithinPartitions("node").mapInArrow(_compare(explore, percent), "a long, b long, alike double"), "node_pairs"))
         large = shared.where(F.col("size") > task_node)
         if large.isEmpty():
             break
@@ -374,7 +418,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     same = ["n_shingles", "key", "key2"]
     owner = F.min(F.struct(F.col("doc_id").alias("doc"), "sketch")).alias("owner")
     owners = stored(sketched.where("n_shingles > 0").groupBy(*same).agg(owner).select(*same, "owner.*"), "set_owners")
-    pairs = candidate_pairs(owners.select("doc", F.lit(0).cast("long").alias("group"), "sketch"), task_node)
+    pairs = candidate_pairs(owners.select("doc", F.lit(0).cast("long").alias("group"), "sketch"), task_node, percent=percent)
 
     # one partner of each document settles most groups: the first of those that are surely like it, or else the most similar
     best = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct(F.least("alike", F.lit(SURE)), -F.col("a"))).alias("a")), "best_pairs")
@@ -391,7 +435,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     names = stored(_joined(names, _links_between(pairs, sets, names, percent)), "first_groups")
 
     grouped = owners.select("doc", "sketch").join(names.withColumnRenamed("node", "doc"), "doc", "left").select("doc", F.coalesce("component", "doc").alias("group"), "sketch")
-    pairs = candidate_pairs(stored(grouped, "grouped_sketches"), task_node, between=True)
+    pairs = candidate_pairs(stored(grouped, "grouped_sketches"), task_node, between=True, percent=percent)
     if not pairs.isEmpty():
         more = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().join(sets, "doc", "left_anti")
         names = _joined(names, _links_between(pairs, sets.union(sets_of(more)), names, percent))

@@ -1,6 +1,7 @@
 import random
 import re
 
+from signalframe.llm import near_duplicates as module
 from signalframe.llm.near_duplicates import near_duplicates
 
 
@@ -88,3 +89,18 @@ def test_template_family_beyond_one_task(documents, prose):
     rows = list(enumerate(template_family(prose, 60)))
     found = near_duplicates(documents(rows), 4, task_node=60).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(rows, 4)
+
+
+def test_a_family_without_links_does_not_return_all_its_pairs(documents, prose, monkeypatch):
+    shared, found = prose(170), []
+    pairs = module.candidate_pairs
+
+    def counted(*args, **options):
+        found.append(pairs(*args, **options))
+        return found[-1]
+
+    monkeypatch.setattr(module, "candidate_pairs", counted)
+    rows = [(i, f"{shared} {prose(30)}") for i in range(300)]
+    check(documents, rows)
+    assert len(found) == 2
+    assert found[1].count() < len(rows)
